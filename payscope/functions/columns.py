@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NO_PROMOTION = "no promotion"
@@ -111,3 +112,27 @@ def null_safe_equal(left: Sequence[Column], right: Sequence[Column]) -> Column:
     for a, b in zip(left, right):
         out = out & a.eqNullSafe(b)
     return out
+
+
+def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row aggregate to every row of ``df`` as constants.
+
+    The aggregate runs as its own job and only its single row (a few scalars,
+    whatever the data size) reaches the driver; the values enter the plan as
+    literals, so no join is needed and filters on them stay inside codegen.
+    An empty ``one_row`` gives an empty result, like a join would.
+    """
+    rows = one_row.take(2)
+    if len(rows) > 1:
+        raise ValueError("with_scalars expects a table of at most one row")
+    fields = one_row.schema.fields
+    if not rows:
+        return df.where(F.lit(False)).withColumns(
+            {f.name: F.lit(None).cast(f.dataType) for f in fields})
+
+    def literal(value, dtype):
+        if isinstance(value, dt.datetime):
+            return F.lit(value.isoformat(sep=" ")).cast(dtype)
+        return F.lit(value).cast(dtype)
+
+    return df.withColumns({f.name: literal(v, f.dataType) for f, v in zip(fields, rows[0])})

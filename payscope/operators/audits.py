@@ -5,23 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payscope.functions.columns import FROZEN, NOT_VALIDATED, is_promo, is_self, pct, self_flag
+from payscope.functions.columns import FROZEN, NOT_VALIDATED, is_promo, is_self, pct, self_flag, with_scalars
 from payscope.operators.ordered import global_quantiles
 
 
 def above_quantile(df: DataFrame, column: str, q: float = 0.99) -> DataFrame:
     """Rows whose ``column`` is strictly above its exact, interpolated q-quantile.
 
-    The threshold is a one-row table, broadcast against the rows.
+    The threshold is computed first and enters the filter as a constant.
     """
     threshold = global_quantiles(df, column, {"_t": q}).select("_t")
-    return df.crossJoin(F.broadcast(threshold)).where(F.col(column) > F.col("_t")).drop("_t")
+    return with_scalars(df, threshold).where(F.col(column) > F.col("_t")).drop("_t")
 
 
 def above_threshold(df: DataFrame, column: str, threshold: DataFrame) -> DataFrame:
     """Rows strictly above the single value held by the one-row ``threshold`` table."""
     t = threshold.select(F.col(threshold.columns[0]).alias("_t"))
-    return df.crossJoin(F.broadcast(t)).where(F.col(column) > F.col("_t")).drop("_t")
+    return with_scalars(df, t).where(F.col(column) > F.col("_t")).drop("_t")
 
 
 def buyer_counts(tx: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ def unverified_exposure(tx: DataFrame, companies: DataFrame) -> DataFrame:
             F.coalesce(F.sum(F.col("_rows") * F.col("_copies")), F.lit(0)).cast("bigint").alias(f"_{role}"))
 
     total = tx.agg(F.count(F.lit(1)).alias("total_transactions"))
-    return (matches("buyer_id").crossJoin(matches("seller_id")).crossJoin(total)
+    return (with_scalars(with_scalars(total, matches("buyer_id")), matches("seller_id"))
             .select(F.col("_buyer_id").alias("buyer_transactions"),
                     F.col("_seller_id").alias("seller_transactions"), "total_transactions"))
 

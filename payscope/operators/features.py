@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payscope.functions.columns import epoch_seconds, is_promo, round_half_even, seconds_between
+from payscope.functions.columns import epoch_seconds, is_promo, round_half_even, seconds_between, with_scalars
 from payscope.operators.audits import pair_counts
 from payscope.operators.ordered import GROUP_SIZE, group_quantiles, sequence_within
 
@@ -88,10 +88,11 @@ def is_suspicious() -> F.Column:
 def relationship_score(tx: DataFrame, lo: int = 1, hi: int = 5) -> DataFrame:
     """Score each ordered pair from ``lo`` to ``hi`` by min-max scaled log1p of its count."""
     pairs = pair_counts(tx).withColumn("_l", F.log1p(F.col("frequency").cast("double")))
-    bounds = pairs.agg(F.min("_l").alias("_m"), F.max("_l").alias("_M"))
-    scaled = F.lit(float(lo)) + F.lit(float(hi - lo)) * (F.col("_l") - F.col("_m")) / (F.col("_M") - F.col("_m"))
-    score = F.when(F.col("_M") == F.col("_m"), F.lit(lo)).otherwise(round_half_even(scaled).cast("int"))
-    return (pairs.crossJoin(F.broadcast(bounds))
+    bounds = pairs.agg(F.min("_l").alias("_lmin"), F.max("_l").alias("_lmax"))
+    low, high = F.col("_lmin"), F.col("_lmax")
+    scaled = F.lit(float(lo)) + F.lit(float(hi - lo)) * (F.col("_l") - low) / (high - low)
+    score = F.when(high == low, F.lit(lo)).otherwise(round_half_even(scaled).cast("int"))
+    return (with_scalars(pairs, bounds)
             .select("buyer_id", "seller_id", score.cast("int").alias("relationship_score")))
 
 
@@ -114,13 +115,13 @@ def scaled_transactions(tx: DataFrame) -> DataFrame:
     """Add min-max scaled log1p amount and scaled creation second to every row.
 
     The log amount is defined for amounts above -1; other rows get null. A zero
-    range scales to 0. Minimum and maximum are one global aggregate, broadcast.
+    range scales to 0. Minimum and maximum are one global aggregate, added as constants.
     """
     log_amount = F.when(F.col("transaction_amount") > -1, F.log1p("transaction_amount"))
     with_raw = tx.withColumns({"_a": log_amount, "_s": epoch_seconds("transaction_created_datetime")})
     bounds = with_raw.agg(F.min("_a").alias("_amin"), F.max("_a").alias("_amax"),
                           F.min("_s").alias("_smin"), F.max("_s").alias("_smax"))
-    return (with_raw.crossJoin(F.broadcast(bounds))
+    return (with_scalars(with_raw, bounds)
             .withColumns({
                 "normalized_transaction_amount": _min_max_scaled(F.col("_a"), "_amin", "_amax"),
                 "normalized_transaction_time": _min_max_scaled(F.col("_s").cast("double"), "_smin", "_smax"),

@@ -1,0 +1,23 @@
+"""DuckDB SQL stating what a job returns, one file per job, used to test the Spark jobs.
+
+Each file runs against views named after the raw tables (payment_transactions,
+companies, promotions, payment_requests).
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def load(name: str) -> str:
+    """SQL text of the job ``name``."""
+    return resources.files(__name__).joinpath(f"{name}.sql").read_text()
+
+
+def load_all() -> dict[str, str]:
+    """Every job's SQL, keyed by job name."""
+    out = {}
+    for item in resources.files(__name__).iterdir():
+        if item.name.endswith(".sql"):
+            out[item.name[:-4]] = item.read_text()
+    return dict(sorted(out.items()))
