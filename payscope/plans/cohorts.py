@@ -30,3 +30,10 @@ def buyer_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     metrics = transaction_frequency_metrics(spark, data_dir)
     return cohorts.buyer_risk_summary(tx, companies(spark, data_dir), metrics,
                                       features.promotion_exploitation(tx))
+
+
+def fraud_company_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A learned fraud score in [0, 1] for every company, trained on the known fraud flags."""
+    from payscope.operators.classifier import fraud_scores
+
+    return fraud_scores(payments(spark, data_dir), companies(spark, data_dir))
