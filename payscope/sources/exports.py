@@ -64,7 +64,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
 def parse_export_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Every record line with typed payment columns and ``reason``, null when the record is valid.
 
-    Reasons, first failing check wins: field count, quoting, missing dpt_id,
+    Reasons, first failing check wins: unbalanced quotes, field count, quoting, missing dpt_id,
     missing created time, then the first field that does not parse.
     """
     records = mark_records(lines, headers)
@@ -99,7 +99,9 @@ def parse_export_lines(lines: DataFrame, headers: DataFrame | None = None) -> Da
     def bad(name: str) -> Column:
         return F.col(f"_t_{name}").isNotNull() & F.col(name).isNull()
 
-    reason = (F.when(F.col("_n") != len(PAYMENT_COLUMNS), F.format_string("expected 9 fields, found %d", F.col("_n")))
+    quotes = F.length("line") - F.length(F.regexp_replace("line", '"', ""))
+    reason = (F.when(quotes % 2 == 1, F.lit("malformed quoting"))
+              .when(F.col("_n") != len(PAYMENT_COLUMNS), F.format_string("expected 9 fields, found %d", F.col("_n")))
               .when(~F.col("_q"), F.lit("malformed quoting"))
               .when(F.col("_t_dpt_id").isNull(), F.lit("missing dpt_id"))
               .when(F.col("_t_transaction_created_datetime").isNull(), F.lit("missing transaction_created_datetime")))
