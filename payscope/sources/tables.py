@@ -97,16 +97,20 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> Data
             .option("header", True)
             .option("escape", '"')
             .option("timestampNTZFormat", TIMESTAMP_FORMAT)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .option("mode", "PERMISSIVE")
             .csv(path))
 
 
 def write_csv_table(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with header CSV files whose times keep microseconds."""
+    """Overwrite ``path`` with header CSV files; times keep microseconds and text keeps its spaces."""
     (df.write.mode("overwrite")
      .option("header", True)
      .option("escape", '"')
      .option("timestampNTZFormat", TIMESTAMP_FORMAT)
+     .option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 
