@@ -18,13 +18,22 @@ def fill_defaults(df: DataFrame, defaults: dict[str, object]) -> DataFrame:
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
 
 
-def clean_transactions(payments: DataFrame) -> DataFrame:
-    """Whole-row de-duplication, then a null promotion id becomes 'no promotion'.
+PAYMENT_VERSION_KEY = ("dpt_id", "transaction_updated_datetime")
 
-    Every other value is kept: null parties, zero or extreme amounts and each
-    version of a payment stay, because they are the evidence later audits use.
+
+def clean_transactions(payments: DataFrame, version_key: tuple[str, ...] | None = PAYMENT_VERSION_KEY) -> DataFrame:
+    """Remove repeated rows, then a null promotion id becomes 'no promotion'.
+
+    Rows equal in ``version_key`` (payment id and update time) are copies of
+    one payment version, so keeping one row per key removes exactly the
+    whole-row repeats. Keying on two columns lets Spark read and shuffle only
+    the columns a job uses instead of all nine; pass ``version_key=None`` for
+    data where equal keys may hold different rows. Every other value is kept:
+    null parties, zero or extreme amounts and each version of a payment stay,
+    because they are the evidence later audits use.
     """
-    return fill_defaults(drop_exact_duplicates(payments), {"dpt_promotion_id": NO_PROMOTION})
+    unique = drop_exact_duplicates(payments) if version_key is None else payments.dropDuplicates(list(version_key))
+    return fill_defaults(unique, {"dpt_promotion_id": NO_PROMOTION})
 
 
 def clean_companies(companies: DataFrame) -> DataFrame:
