@@ -77,7 +77,7 @@ def fraud_scores(tx: DataFrame, companies: DataFrame, seed: int = 7) -> DataFram
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL_FEATURES]
     assembler = VectorAssembler(inputCols=NUMERIC_FEATURES + [f"{c}_idx" for c in CATEGORICAL_FEATURES],
                                 outputCol="features")
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=60, maxDepth=4, stepSize=0.1,
+    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=25, maxDepth=5, stepSize=0.2,
                         subsamplingRate=0.8, maxBins=64, seed=seed)
     train = feats.where(F.col("label").isNotNull() & ~held_out(F.col("company_id")))
     model = Pipeline(stages=[*indexers, assembler, gbt]).fit(train)
