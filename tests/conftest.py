@@ -10,7 +10,7 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from payscope.session import OUTPUT_DIR_CONF, build_session  # noqa: E402
+from payscope.session import OUTPUT_DIR_CONF, build_session
 
 
 def data_root() -> str:
