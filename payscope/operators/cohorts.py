@@ -52,7 +52,8 @@ def dormant_reactivation(tx: DataFrame, companies: DataFrame, idle_days: int = 3
     The previous payment comes from a skew-safe ordered scan per buyer; party
     flags are the maxima over each company's rows, null when unregistered.
     """
-    rows = tx.where(F.col("buyer_id").isNotNull())
+    rows = tx.where(F.col("buyer_id").isNotNull()).select(
+        "dpt_id", "transaction_updated_datetime", "buyer_id", "seller_id", "transaction_created_datetime")
     seq = sequence_within(rows, ["buyer_id"], buyer_history_order(),
                           carry=["transaction_created_datetime"], carry_prefix="_prev_")
     prev = F.col("_prev_transaction_created_datetime")

@@ -28,7 +28,8 @@ def inter_arrival(tx: DataFrame) -> DataFrame:
     Also adds ``buyer_rows``, the size of the buyer's history. Rows without a
     buyer are dropped. Skew-safe: a hot buyer is split over many tasks.
     """
-    rows = tx.where(F.col("buyer_id").isNotNull())
+    # The ordered scan is opaque to column pruning, so keep only what the metrics use.
+    rows = tx.where(F.col("buyer_id").isNotNull()).select(*METRIC_COLUMNS[:6])
     seq = sequence_within(rows, ["buyer_id"], buyer_history_order(),
                           carry=["transaction_created_datetime"], carry_prefix="_prev_")
     gap = seconds_between("_prev_transaction_created_datetime", "transaction_created_datetime")

@@ -76,7 +76,9 @@ def repeated_promo_rows(tx: DataFrame, min_count: int = 3) -> DataFrame:
     other promotions in between do not break a group. The span is whole
     elapsed days from the group's first to last use.
     """
-    rows = promo_rows(tx).where(F.col("buyer_id").isNotNull())
+    rows = promo_rows(tx).where(F.col("buyer_id").isNotNull()).select(
+        "dpt_id", "transaction_updated_datetime", "buyer_id", "seller_id", "dpt_promotion_id",
+        "transaction_created_datetime")
     order = [F.col("transaction_created_datetime").asc(), F.col("dpt_id").asc(),
              F.col("transaction_updated_datetime").asc()]
     numbered = sequence_within(rows, BUYER_PROMO, order).where(F.col(GROUP_SIZE) >= min_count)
