@@ -18,9 +18,10 @@ from payscope.llm.labelled import labelled_sample
 
 MOST_LABELLED = 4000
 PRIOR_SHARE = 0.05
-LEAST_Z = 2.5
+LEAST_Z = 2.0
 # What a word without evidence takes from a passage's score: passages join over up to a few dozen such words.
 DRIFT = 0.1
+MOST_EVIDENCE = 10.0
 
 WORDS = re.compile(r"[^\W\d_]+")
 
@@ -37,7 +38,7 @@ class ToxicityModel:
     scores: dict[str, float] = field(default_factory=dict)
     decay: float = 1.0  # of the chance that a clean text reaches a score
     rate: float = 1.0  # expected chance passages per word at score 0
-    slope: float = 0.0
+    slopes: tuple[float, float] = (0.0, 0.0)  # of the evidence and of the best passage's score
     offset: float = -2.0
 
     def passages(self, words: Sequence[str]) -> list[tuple[int, int, float]]:
@@ -51,8 +52,10 @@ class ToxicityModel:
         expected = self.rate * len(words) * exp(-self.decay * max(s for *_, s in found))
         return -log(-np.expm1(-expected)) if expected > 1e-12 else -log(expected + 1e-300)
 
-    def probability(self, evidence: float) -> float:
-        return 1 / (1 + exp(-max(-30.0, min(30.0, self.slope * min(evidence, 20.0) + self.offset))))
+    def probability(self, evidence: float, best: float) -> float:
+        """Chance that the text is toxic; the two figures are capped where more of them proves nothing new."""
+        level = self.slopes[0] * min(evidence, MOST_EVIDENCE) + self.slopes[1] * min(best, MOST_EVIDENCE) + self.offset
+        return 1 / (1 + exp(-max(-30.0, min(30.0, level))))
 
 
 def maximal_segments(hits: Sequence[tuple[int, float]], drift: float) -> list[tuple[int, int, float]]:
@@ -82,48 +85,47 @@ def maximal_segments(hits: Sequence[tuple[int, float]], drift: float) -> list[tu
     return [(a, b, right - left) for a, b, left, right in kept]
 
 
-def _contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct (word, word before, word after, class) of each batch of texts."""
+def _words_by_text(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's distinct words, with the text's smallest three-word hash, which near copies mostly share."""
+    from xxhash import xxh64_intdigest
+
     for batch in batches:
         seen = set()
         for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             words = words_of(text)
-            seen.update((w, hash_pair(a, b), label) for a, w, b in zip(["", *words], words, [*words[1:], ""]))
+            least = min((xxh64_intdigest(" ".join(words[i:i + 3])) for i in range(max(1, len(words) - 2))), default=0) >> 1
+            seen.update((w, least, label) for w in set(words))
         columns = list(zip(*seen)) or [(), (), ()]
         yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.string()), pa.array(columns[1], pa.int64()),
-                                          pa.array(columns[2], pa.int32())], names=["word", "context", "label"])
-
-
-def hash_pair(a: str, b: str) -> int:
-    from xxhash import xxh64_intdigest
-
-    return xxh64_intdigest(f"{a} {b}") >> 1
+                                          pa.array(columns[2], pa.int32())], names=["word", "least", "label"])
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> ToxicityModel:
     """Learn from documents (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic``).
 
     At most about ``most`` documents of each class are read. A word's count
-    is the number of different neighbours it has, so many copies of one
-    text weigh as one. Its log-odds carry a Dirichlet prior in proportion to
-    the word's overall count; only words whose log-odds are ``LEAST_Z``
-    standard errors from zero score. Without labels of both classes no word
+    is the number of texts that hold it, near copies taken as one, so a text
+    copied a thousand times proves no more than one. Its log-odds carry a
+    Dirichlet prior in proportion to the word's overall count; only words
+    whose log-odds are ``LEAST_Z`` standard errors from zero score, and they
+    score one standard error less. Without labels of both classes no word
     scores and every text gets a low score.
     """
     sample, sizes = labelled_sample(docs, labels, "toxic", most)
-    counts = (sample.select("text", "label").transform(map_batches, _contexts, "word string, context long, label int").distinct()
+    counts = (sample.select("text", "label").transform(map_batches, _words_by_text, "word string, least long, label int").distinct()
               .groupBy("word").agg(F.sum("label").alias("toxic"), F.count(F.lit(1)).alias("n")))
     totals = counts.agg(F.sum("toxic").alias("t"), F.sum("n").alias("n")).first()
     if not totals["n"] or not 0 < totals["t"] < totals["n"]:
         return ToxicityModel()
     n1, n0 = float(totals["t"]), float(totals["n"] - totals["t"])
     prior = PRIOR_SHARE * (n1 + n0)
-    # A word needs about a dozen contexts to stand out, which bounds the rows by the sample's size.
+    # A word needs several texts to stand out, which bounds the rows by the sample's size.
     a = F.col("n") * PRIOR_SHARE
     y1, y0 = F.col("toxic") + a, F.col("n") - F.col("toxic") + a
     odds = F.log(y1 / (F.lit(n1 + prior) - y1)) - F.log(y0 / (F.lit(n0 + prior) - y0))
-    telling = (counts.withColumn("odds", odds).where(F.abs("odds") > LEAST_Z * F.sqrt(1 / y1 + 1 / y0))
-               .select("word", "odds", (y0 / (n0 + prior)).alias("clean")).collect())
+    telling = (counts.select("word", odds.alias("odds"), F.sqrt(1 / y1 + 1 / y0).alias("error"), (y0 / (n0 + prior)).alias("clean"))
+               .where(F.abs("odds") > LEAST_Z * F.col("error"))
+               .select("word", (F.col("odds") - F.signum("odds") * F.col("error")).alias("odds"), "clean").collect())
     model = ToxicityModel({r["word"]: r["odds"] for r in telling})
     model.decay = _decay([(r["odds"], r["clean"]) for r in telling])
 
@@ -140,7 +142,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED)
     model.rate = float(clean.sum() / max(1.0, np.sum(n[clean] * np.exp(-model.decay * top[clean]))))
     seen = np.array([model.evidence(range(int(k)), [(0, 1, s)] if s > 0 else []) for k, s in zip(n, top)])
     weight = np.where(clean, sizes.get(0, 0) / max(1, clean.sum()), sizes.get(1, 0) / max(1, (~clean).sum()))
-    model.slope, model.offset = _logistic(np.minimum(seen, 20.0), label, weight / weight.mean())
+    *slopes, model.offset = _logistic(np.minimum(np.stack([seen, top], 1), MOST_EVIDENCE), label, weight / weight.mean())
+    model.slopes = tuple(slopes)
     return model
 
 
@@ -160,19 +163,19 @@ def _decay(odds: list[tuple[float, float]]) -> float:
     return low
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a slightly damped logistic regression, by Newton's method."""
-    design = np.stack([x, np.ones_like(x)], 1)
-    beta = np.zeros(2)
+def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> list[float]:
+    """Slopes and offset of a slightly damped logistic regression, by Newton's method."""
+    design = np.column_stack([x, np.ones(len(x))])
+    damping = 0.1 * np.eye(design.shape[1])
+    beta = np.zeros(design.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(design @ beta, -30, 30)))
-        gradient = design.T @ (weight * (y - p)) - 0.1 * beta
-        curve = (design * (weight * p * (1 - p))[:, None]).T @ design + 0.1 * np.eye(2)
-        step = np.linalg.solve(curve, gradient)
+        curve = (design * (weight * p * (1 - p))[:, None]).T @ design + damping
+        step = np.linalg.solve(curve, design.T @ (weight * (y - p)) - damping @ beta)
         beta += np.clip(step, -2, 2)
         if abs(step).max() < 1e-6:
             break
-    return float(max(0.0, beta[0])), float(beta[1])
+    return beta.tolist()
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", score: str = "score",
@@ -191,7 +194,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", sc
             for t in texts:
                 words = words_of(t)
                 found = model.passages(words)
-                scores.append(model.probability(model.evidence(words, found)))
+                scores.append(model.probability(model.evidence(words, found), max((s for *_, s in found), default=0.0)))
                 if passages:
                     found = [f for f in found if model.evidence(words, [f]) > log(100)]
                     places = [m.span() for m in WORDS.finditer(t.lower())] if found else []
