@@ -77,10 +77,12 @@ def fraud_scores(tx: DataFrame, companies: DataFrame, seed: int = 7) -> DataFram
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL_FEATURES]
     assembler = VectorAssembler(inputCols=NUMERIC_FEATURES + [f"{c}_idx" for c in CATEGORICAL_FEATURES],
                                 outputCol="features")
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=25, maxDepth=5, stepSize=0.2,
-                        subsamplingRate=0.8, maxBins=64, seed=seed)
     train = feats.where(F.col("label").isNotNull() & ~held_out(F.col("company_id")))
-    model = Pipeline(stages=[*indexers, assembler, gbt]).fit(train)
+    coded = Pipeline(stages=indexers).fit(train)
+    most_values = max(len(stage.labels) for stage in coded.stages) + 1  # trees need a bin for each, and one for the rest
+    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=25, maxDepth=5, stepSize=0.2,
+                        subsamplingRate=0.8, maxBins=max(64, most_values), seed=seed)
+    model = Pipeline(stages=[coded, assembler, gbt]).fit(train)
     scored = model.transform(feats)
     result = scored.select("company_id", vector_to_array("probability")[1].alias("fraud_score"))
     return result

@@ -138,7 +138,11 @@ def shape_moments(tx: DataFrame) -> DataFrame:
                         F.col("transaction_amount").alias("_v"))
     times = tx.select(F.lit("created_epoch_seconds").alias("measure"),
                       epoch_seconds("transaction_created_datetime").cast("double").alias("_v"))
-    return moments_by(pairs.unionByName(amounts).unionByName(times), "measure", "_v")
+    found = moments_by(pairs.unionByName(amounts).unionByName(times), "measure", "_v")
+    names = tx.sparkSession.createDataFrame(
+        [("pair_count",), ("transaction_amount",), ("created_epoch_seconds",)], "measure string")
+    return (names.join(found, "measure", "left")
+            .select("measure", F.coalesce("n", F.lit(0).cast("bigint")).alias("n"), "skewness", "kurtosis"))
 
 
 def moments_by(df: DataFrame, key: str, value: str) -> DataFrame:

@@ -66,8 +66,6 @@ def _run_starts(table: pa.Table, group_cols: Sequence[str]) -> np.ndarray:
 
 def _local_pass(group_cols: Sequence[str], carry: Sequence[tuple[str, str]]):
     def run(batches):
-        from pyspark import TaskContext
-
         batches = list(batches)
         if not batches:
             return
@@ -75,7 +73,6 @@ def _local_pass(group_cols: Sequence[str], carry: Sequence[tuple[str, str]]):
         n = table.num_rows
         if n == 0:
             return
-        pid = TaskContext.get().partitionId()
         start = _run_starts(table, group_cols)
         run_id = np.cumsum(start) - 1
         starts_at = np.flatnonzero(start)
@@ -88,8 +85,7 @@ def _local_pass(group_cols: Sequence[str], carry: Sequence[tuple[str, str]]):
             arr = table.column(src).combine_chunks()
             take = pa.array(idx - 1, type=pa.int64(), mask=start)
             out = out.append_column(dst, pc.take(arr, take))
-        out = (out.append_column(_PID, pa.array(np.full(n, pid, dtype=np.int32)))
-               .append_column(_LSEQ, pa.array(lseq.astype(np.int64)))
+        out = (out.append_column(_LSEQ, pa.array(lseq.astype(np.int64)))
                .append_column(_LLEN, pa.array(llen.astype(np.int64)))
                .append_column(_FIRST, pa.array(run_id == 0))
                .append_column(_LAST, pa.array(run_id == run_id[-1])))
@@ -114,14 +110,16 @@ def sequence_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[Co
     fields = list(df.schema.fields)
     by_name = {f.name: f for f in fields}
     out_schema = T.StructType(
-        fields
+        fields + [T.StructField(_PID, T.IntegerType())]
         + [T.StructField(dst, by_name[src].dataType) for src, dst in carry_pairs]
-        + [T.StructField(_PID, T.IntegerType()), T.StructField(_LSEQ, T.LongType()),
+        + [T.StructField(_LSEQ, T.LongType()),
            T.StructField(_LLEN, T.LongType()), T.StructField(_FIRST, T.BooleanType()),
            T.StructField(_LAST, T.BooleanType())])
 
     ranged = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
-    local = (ranged.sortWithinPartitions(*keys)
+    # The partition's number is a column, not the running task's: it stays the
+    # same when rows are computed again inside a union or a coalesce.
+    local = (ranged.sortWithinPartitions(*keys).withColumn(_PID, F.spark_partition_id())
              .mapInArrow(_local_pass(group_cols, carry_pairs), out_schema)
              .persist(StorageLevel.MEMORY_AND_DISK))
 
@@ -217,6 +215,7 @@ def group_quantiles(df: DataFrame, group_cols: Sequence[str], value: str,
 
 
 def global_quantiles(df: DataFrame, value: str, probs: dict[str, float], count_name: str = "n") -> DataFrame:
-    """Exact quantiles over the whole column; one row, empty input gives no row."""
+    """Exact quantiles over the whole column: one row, with nulls and a count of 0 where there are no values."""
     keyed = df.select(F.lit(0).alias("_all"), F.col(value))
-    return group_quantiles(keyed, ["_all"], value, probs, count_name).drop("_all")
+    found = group_quantiles(keyed, ["_all"], value, probs, count_name)
+    return found.agg(F.coalesce(F.max(count_name), F.lit(0)).alias(count_name), *[F.max(c).alias(c) for c in probs])

@@ -110,11 +110,16 @@ def day_range(day: str | dt.date) -> tuple[Column, Column]:
             F.lit(end.isoformat(sep=" ")).cast("timestamp_ntz"))
 
 
-def day_drilldown(tx: DataFrame, day: str = "2023-08-21") -> DataFrame:
-    """One day's rows, largest amounts first, nulls last."""
+def created_on(tx: DataFrame, day: str | dt.date) -> DataFrame:
+    """Rows created on one day."""
     start, end = day_range(day)
     created = F.col("transaction_created_datetime")
-    return (tx.where((created >= start) & (created < end))
+    return tx.where((created >= start) & (created < end))
+
+
+def day_drilldown(tx: DataFrame, day: str = "2023-08-21") -> DataFrame:
+    """One day's rows, largest amounts first, nulls last."""
+    return (created_on(tx, day)
             .orderBy(F.col(AMOUNT).desc_nulls_last(), "dpt_id", "transaction_updated_datetime"))
 
 
@@ -138,7 +143,7 @@ def peak_day_drilldown(tx: DataFrame) -> DataFrame:
 
 
 def box_summary(tx: DataFrame, column: str = AMOUNT, k: float = 1.5, approximate: bool = False) -> DataFrame:
-    """Quartiles, whisker ends within k IQR, count outside them and n.
+    """Quartiles, whisker ends within k IQR, count outside them and n; one row, also without values.
 
     With ``approximate`` the quartiles come from a mergeable quantile sketch;
     the rest is exact given those quartiles.
@@ -146,7 +151,6 @@ def box_summary(tx: DataFrame, column: str = AMOUNT, k: float = 1.5, approximate
     values = tx.where(F.col(column).isNotNull())
     if approximate:
         q = values.agg(F.percentile_approx(column, [0.25, 0.5, 0.75], APPROX_ACCURACY).alias("_q")) \
-            .where(F.col("_q").isNotNull()) \
             .select(F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
     else:
         q = global_quantiles(values, column, {"q1": 0.25, "median": 0.5, "q3": 0.75}).drop("n")
@@ -154,7 +158,8 @@ def box_summary(tx: DataFrame, column: str = AMOUNT, k: float = 1.5, approximate
     lo = F.col("q1") - F.lit(k) * F.col("iqr")
     hi = F.col("q3") + F.lit(k) * F.col("iqr")
     v = F.col(column)
-    stats = with_scalars(values, q).groupBy("q1", "median", "q3", "iqr").agg(
+    stats = with_scalars(values, q).agg(
+        *[F.max(c).alias(c) for c in ("q1", "median", "q3", "iqr")],
         F.min(F.when(v >= lo, v)).alias("lower_whisker"), F.max(F.when(v <= hi, v)).alias("upper_whisker"),
         F.count_if((v < lo) | (v > hi)).alias("outlier_count"), F.count(F.lit(1)).alias("n"))
     return stats.select("q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker", "outlier_count", "n")
@@ -165,8 +170,9 @@ APPROX_PERCENTILES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 
 def approx_percentiles(tx: DataFrame, column: str = AMOUNT, probs: list[float] = APPROX_PERCENTILES) -> DataFrame:
     """Approximate quantiles from Spark's mergeable sketch: one row per probability."""
-    q = tx.agg(F.percentile_approx(column, probs, APPROX_ACCURACY).alias("_q")).where(F.col("_q").isNotNull())
-    pairs = F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("p"), F.col("_q").alias("v"))
+    q = tx.agg(F.percentile_approx(column, probs, APPROX_ACCURACY).alias("_q"))
+    pairs = F.array(*[F.struct(F.lit(float(p)).alias("p"), F.get(F.col("_q"), F.lit(i)).alias("v"))
+                      for i, p in enumerate(probs)])
     return (q.select(F.explode(pairs).alias("_pv"))
             .select(F.col("_pv.p").alias("percentile"), F.col("_pv.v").alias("amount_value")))
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from payscope.operators import audits, promotions, stats
+from payscope.operators.cleaning import clean_transactions
 from payscope.plans.context import companies, payments
-from payscope.sources.tables import COMPANIES, read_table
+from payscope.sources.tables import COMPANIES, PAYMENTS, read_table
 
 
 def top_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +112,9 @@ def daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_drilldown(spark: SparkSession, data_dir: str, day: str = "2023-08-21") -> DataFrame:
     """One day's payments, largest first."""
-    return stats.day_drilldown(payments(spark, data_dir), day)
+    # Copies agree in their creation time, so the day can be picked before copies are removed.
+    rows = stats.created_on(read_table(spark, data_dir, PAYMENTS), day)
+    return stats.day_drilldown(clean_transactions(rows), day)
 
 
 def amount_box_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from payscope.operators import cohorts, features
 from payscope.plans.context import companies, payments
-from payscope.plans.features import transaction_frequency_metrics
+from payscope.plans.features import stored_frequency_metrics
 
 
 def cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def fraud_dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def buyer_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One risk row per buyer; the frequency metrics are written once and read back."""
     tx = payments(spark, data_dir)
-    metrics = transaction_frequency_metrics(spark, data_dir)
+    metrics = stored_frequency_metrics(spark, data_dir)
     return cohorts.buyer_risk_summary(tx, companies(spark, data_dir), metrics,
                                       features.promotion_exploitation(tx))
 

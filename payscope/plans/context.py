@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,9 +25,32 @@ def job_table_path(spark: SparkSession, data_dir: str, table: str) -> str:
     return f"{output_dir(spark)}/{base}-{digest}/{table}"
 
 
+_NEWEST: dict[tuple[str, str], tuple[str, list[str]]] = {}
+
+
+def _inputs(spark: SparkSession, data_dir: str) -> list[str]:
+    """The payment files of ``data_dir``; new files make stored results outdated."""
+    return sorted(read_table(spark, data_dir, PAYMENTS).inputFiles())
+
+
 def write_job_table(spark: SparkSession, data_dir: str, table: str, df: DataFrame) -> DataFrame:
-    """Overwrite the job table and return a reader of the stored rows."""
-    return write_table(df, job_table_path(spark, data_dir, table))
+    """Write the job table to a folder of its own and return a reader of the stored rows.
+
+    Every run writes a new folder, so jobs may run side by side, and results
+    and views of earlier runs stay readable. The newest complete run is the
+    one that ``stored_job_table`` finds.
+    """
+    path = job_table_path(spark, data_dir, table)
+    run = f"{path}/run-{uuid.uuid4().hex}"
+    stored = write_table(df, run)
+    _NEWEST[spark.sparkContext.applicationId, path] = run, _inputs(spark, data_dir)
+    return stored
+
+
+def stored_job_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame | None:
+    """The newest run of a job table that this application wrote from the files there are now, if any."""
+    found = _NEWEST.get((spark.sparkContext.applicationId, job_table_path(spark, data_dir, table)))
+    return spark.read.parquet(found[0]) if found and found[1] == _inputs(spark, data_dir) else None
 
 
 def payments(spark: SparkSession, data_dir: str) -> DataFrame:

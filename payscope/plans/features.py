@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payscope.operators import cleaning, features
-from payscope.plans.context import companies, payments, write_job_table
+from payscope.plans.context import companies, payments, stored_job_table, write_job_table
 from payscope.sources.tables import COMPANIES, PAYMENTS, PROMOTIONS, REQUESTS, read_table
 
 
@@ -55,6 +55,12 @@ def transaction_frequency_metrics(spark: SparkSession, data_dir: str) -> DataFra
     return write_job_table(spark, data_dir, "transaction_frequency_metrics", metrics)
 
 
+def stored_frequency_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metrics table that reports share: the newest stored one, or a new one where there is none."""
+    found = stored_job_table(spark, data_dir, "transaction_frequency_metrics")
+    return transaction_frequency_metrics(spark, data_dir) if found is None else found
+
+
 def relationship_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the 1-5 relationship score of every pair; returns the stored rows."""
     scores = features.relationship_score(payments(spark, data_dir))
@@ -82,7 +88,7 @@ def build_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean payments once, write the four feature tables from them and report their sizes.
 
     The cleaned payments are written first and every feature table reads the
-    stored copy, so cleaning runs once. Each table is overwritten whole.
+    stored copy, so cleaning runs once. Each run writes new tables.
     """
     cleaned = write_job_table(spark, data_dir, "transactions_clean", payments(spark, data_dir))
     built = {

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from payscope.functions.columns import NO_PROMOTION
 from payscope.operators.cleaning import fill_defaults
-from payscope.plans.context import companies, job_table_path, write_job_table
+from payscope.plans.context import companies, job_table_path, stored_job_table, write_job_table
 from payscope.sources import exports, keyed_store
 from payscope.sources.tables import EXPORT_LINES, PAYMENT_SCHEMA, PAYMENTS, read_table, table_path
 from payscope.streaming import jobs
@@ -32,8 +32,12 @@ def ingest_transaction_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine the last export ingest wrote."""
-    return spark.read.parquet(job_table_path(spark, data_dir, "export_quarantine"))
+    """The quarantine of the newest export ingest, which runs first where there is none."""
+    stored = stored_job_table(spark, data_dir, "export_quarantine")
+    if stored is None:
+        ingest_transaction_exports(spark, data_dir)
+        stored = stored_job_table(spark, data_dir, "export_quarantine")
+    return stored
 
 
 def current_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +82,8 @@ def streaming_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals maintained by the payment stream."""
     sink, ckpt = _stream_paths(spark, data_dir, "daily_volume")
     jobs.daily_volume(_payments_stream(spark, data_dir), sink, ckpt).awaitTermination()
-    return keyed_store.read_current(spark, sink, ["transaction_date"], [keyed_store.BATCH])
+    return keyed_store.read_current(spark, sink, ["transaction_date"], [keyed_store.BATCH],
+                                    jobs.DAILY_VOLUME_SCHEMA)
 
 
 def streaming_flagged_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from payscope.operators import rules
 from payscope.plans.context import companies, payments
-from payscope.plans.features import transaction_frequency_metrics
+from payscope.plans.features import stored_frequency_metrics
 from payscope.sources.tables import register_views
 
 
 def suspicious_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs ranked by suspicious payments, published as the ``suspicious_pairs`` view."""
-    result = rules.suspicious_pairs(transaction_frequency_metrics(spark, data_dir))
+    result = rules.suspicious_pairs(stored_frequency_metrics(spark, data_dir))
     result.createOrReplaceTempView("suspicious_pairs")
     return result
 
@@ -59,13 +59,13 @@ def off_hours_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_fraud_report(spark: SparkSession, data_dir: str, month: str = "2024-03") -> DataFrame:
     """One-row fraud report for ``month`` (yyyy-MM)."""
-    return rules.monthly_fraud_report(transaction_frequency_metrics(spark, data_dir),
+    return rules.monthly_fraud_report(stored_frequency_metrics(spark, data_dir),
                                       companies(spark, data_dir), month)
 
 
 def monthly_fraud_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly fraud report for every month that has payments."""
-    return rules.fraud_report_by_month(transaction_frequency_metrics(spark, data_dir),
+    return rules.fraud_report_by_month(stored_frequency_metrics(spark, data_dir),
                                        companies(spark, data_dir)).orderBy("report_month")
 
 
@@ -78,7 +78,7 @@ def publish_fraud_views(spark: SparkSession, data_dir: str) -> DataFrame:
     views = {
         "transactions": tx,
         "companies": co,
-        "suspicious_pairs": rules.suspicious_pairs(transaction_frequency_metrics(spark, data_dir)),
+        "suspicious_pairs": rules.suspicious_pairs(stored_frequency_metrics(spark, data_dir)),
         "flagged_user_transactions": rules.flagged_user_transactions(tx, co),
     }
     register_views(spark, views)

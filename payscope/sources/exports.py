@@ -18,9 +18,8 @@ from payscope.sources.tables import PAYMENT_COLUMNS
 # Header an export file starts with: the nine payment columns in order.
 EXPORT_HEADER = ",".join(PAYMENT_COLUMNS)
 
-# A comma outside quotes: an even number of quotes follows it to the end of the line.
-_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_QUOTED = '^"(?:[^"]|"")*"$'
+# Stands for a comma outside quotes; a line holds no line break of its own.
+_BREAK = "\n"
 _INTEGER = "^[+-]?[0-9]+$"
 _DECIMAL = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 _TIME = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?$"
@@ -41,6 +40,24 @@ def _time(text: Column) -> Column:
     return F.when(text.rlike(_TIME), text.try_cast("timestamp_ntz"))
 
 
+def _split_fields(line: Column) -> Column:
+    """The line cut at commas outside quotes; every other part between quotes lies outside them."""
+    parts = F.transform(F.split(line, '"', -1),
+                        lambda p, i: F.when(i % 2 == 0, F.replace(p, F.lit(","), F.lit(_BREAK))).otherwise(p))
+    return F.split(F.array_join(parts, '"'), _BREAK, -1)
+
+
+def _inside(field: Column) -> Column:
+    """A field without its first and last character."""
+    return F.substring(field, F.lit(2), F.length(field) - 2)
+
+
+def _is_quoted(field: Column) -> Column:
+    """The field stands in quotes, and quotes inside it are doubled."""
+    rest = F.replace(_inside(field), F.lit('""'), F.lit(""))
+    return (F.length(field) >= 2) & field.startswith('"') & field.endswith('"') & ~rest.contains('"')
+
+
 def mark_records(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Keep record lines: not empty and not equal to their file's header.
 
@@ -69,14 +86,14 @@ def parse_export_lines(lines: DataFrame, headers: DataFrame | None = None) -> Da
     """
     records = mark_records(lines, headers)
     parts = records.select("file_name", "line_number", "line",
-                           F.split(F.col("line"), _SPLIT, -1).alias("_fields"))
+                           _split_fields(F.col("line")).alias("_fields"))
     n_fields = F.size("_fields")
     raw = {name: F.get(F.col("_fields"), i) for i, name in enumerate(PAYMENT_COLUMNS)}
-    quoted_ok = F.forall("_fields", lambda f: f.rlike(_QUOTED) | ~f.contains('"'))
+    quoted_ok = F.forall("_fields", lambda f: _is_quoted(f) | ~f.contains('"'))
 
     def clean(r: Column) -> Column:
-        inner = F.regexp_replace(F.regexp_extract(r, '^"(.*)"$', 1), '""', '"')
-        t = F.when(r.rlike(_QUOTED), inner).otherwise(r)
+        inner = F.replace(_inside(r), F.lit('""'), F.lit('"'))
+        t = F.when(_is_quoted(r), inner).otherwise(r)
         return F.when(t == "", F.lit(None).cast("string")).otherwise(t)
 
     text = {name: clean(r) for name, r in raw.items()}

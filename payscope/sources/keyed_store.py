@@ -54,9 +54,11 @@ def applied_batches(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_current(spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str],
-                 schema: T.StructType | None = None) -> DataFrame:
+                 schema: T.StructType | str | None = None) -> DataFrame:
     """The current rows: the latest version of every key over all applied batches."""
     reader = spark.read
+    if isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema)
     if schema is not None:
         reader = reader.schema(T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())]))
     stored = reader.parquet(path)

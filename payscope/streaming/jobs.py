@@ -41,6 +41,14 @@ def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+# What the streams keep; given to readers, so that an empty store reads as an empty table.
+DAILY_VOLUME_SCHEMA = "transaction_date date, total_transaction_amount double, transaction_count long"
+OFF_HOURS_SCHEMA = "transaction_date date, hour int, transaction_count long"
+PROMO_USAGE_SCHEMA = (
+    "buyer_id long, seller_id long, dpt_promotion_id string, count_promotion_usage long, "
+    "first_use timestamp_ntz, last_use timestamp_ntz")
+
+
 def distinct_payments(stream: DataFrame) -> DataFrame:
     """Each payment row once, however often it arrives; null promotion ids become 'no promotion'."""
     return fill_defaults(stream.dropDuplicates(ROW_KEY), {"dpt_promotion_id": NO_PROMOTION})
@@ -94,7 +102,8 @@ def off_hours_counts(stream: DataFrame, store: str, checkpoint: str, business_ho
 
 def busy_off_hours(spark: SparkSession, store: str, min_count: int = 12) -> DataFrame:
     """Busy off-hour buckets from the counts the stream maintains."""
-    counts = keyed_store.read_current(spark, store, ["transaction_date", "hour"], [keyed_store.BATCH])
+    counts = keyed_store.read_current(spark, store, ["transaction_date", "hour"], [keyed_store.BATCH],
+                                      OFF_HOURS_SCHEMA)
     return (counts.where(F.col("transaction_count") >= min_count)
             .select("transaction_date", F.col("hour").cast("int").alias("hour"),
                     hour_range_label(F.col("hour")).alias("time_range"), "transaction_count"))
@@ -116,7 +125,7 @@ def short_period_misuse(spark: SparkSession, store: str, min_count: int = 3, max
     window again.
     """
     usage = keyed_store.read_current(spark, store, ["buyer_id", "seller_id", "dpt_promotion_id"],
-                                     [keyed_store.BATCH])
+                                     [keyed_store.BATCH], PROMO_USAGE_SCHEMA)
     g = usage.withColumn("duration_days", whole_days_between("first_use", "last_use"))
     return g.where((F.col("count_promotion_usage") >= min_count) & (F.col("duration_days") <= max_days)).select(
         "buyer_id", "seller_id", "dpt_promotion_id", "count_promotion_usage", "first_use", "last_use",
