@@ -9,8 +9,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payscope.operators.cleaning import clean_companies, clean_transactions
+from payscope.functions.columns import NO_PROMOTION
+from payscope.operators.cleaning import clean_companies, clean_transactions, fill_defaults
 from payscope.session import output_dir
+from payscope.sources.keyed_store import latest_per_key
 from payscope.sources.tables import COMPANIES, PAYMENTS, read_table, write_table
 
 
@@ -58,6 +60,12 @@ def payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_transactions(read_table(spark, data_dir, PAYMENTS))
 
 
+def current_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest version of every payment of ``data_dir``."""
+    rows = fill_defaults(read_table(spark, data_dir, PAYMENTS), {"dpt_promotion_id": NO_PROMOTION})
+    return latest_per_key(rows, ["dpt_id"], ["transaction_updated_datetime"])
+
+
 def companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned companies of ``data_dir``."""
     return clean_companies(read_table(spark, data_dir, COMPANIES))

@@ -1,7 +1,7 @@
 """DuckDB SQL stating what a job returns, one ``<job>.sql`` file beside the job modules.
 
 The SQL reads views named after the raw tables (payment_transactions,
-companies, promotions, payment_requests, transaction_export_lines) and is
+companies, promotions, payment_requests, request_payments, transaction_export_lines) and is
 used by the tests to check the Spark jobs on small tables.
 """
 

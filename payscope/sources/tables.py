@@ -11,6 +11,7 @@ PAYMENTS = "payment_transactions"
 COMPANIES = "companies"
 PROMOTIONS = "promotions"
 REQUESTS = "payment_requests"
+REQUEST_PAYMENTS = "request_payments"
 EXPORT_LINES = "transaction_export_lines"
 
 PAYMENT_SCHEMA = T.StructType([
@@ -53,6 +54,11 @@ REQUEST_SCHEMA = T.StructType([
     T.StructField("request_created_datetime", T.TimestampNTZType()),
 ])
 
+REQUEST_PAYMENT_SCHEMA = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("dpt_id", T.StringType()),
+])
+
 EXPORT_LINE_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("line_number", T.LongType()),
@@ -64,6 +70,7 @@ SCHEMAS = {
     COMPANIES: COMPANY_SCHEMA,
     PROMOTIONS: PROMOTION_SCHEMA,
     REQUESTS: REQUEST_SCHEMA,
+    REQUEST_PAYMENTS: REQUEST_PAYMENT_SCHEMA,
     EXPORT_LINES: EXPORT_LINE_SCHEMA,
 }
 

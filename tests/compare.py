@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["payment_transactions", "companies", "promotions", "payment_requests", "transaction_export_lines"]
+TABLES = ["payment_transactions", "companies", "promotions", "payment_requests", "request_payments", "transaction_export_lines"]
 
 
 def duckdb_rows(data_dir: str, sql: str) -> pd.DataFrame:
