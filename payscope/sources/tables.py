@@ -79,6 +79,8 @@ COMPANY_COLUMNS = [f.name for f in COMPANY_SCHEMA.fields]
 
 # Written and read CSV times keep their microseconds.
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
+# Stands for null in CSV files, so that empty text stays empty text.
+CSV_NULL = "\\N"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -99,25 +101,30 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read header CSV files with a fixed schema; empty fields become null."""
+    """Read header CSV files with a fixed schema; text may hold line breaks, and a malformed row is an error."""
     return (spark.read.schema(schema)
             .option("header", True)
             .option("escape", '"')
             .option("timestampNTZFormat", TIMESTAMP_FORMAT)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
-            .option("mode", "PERMISSIVE")
+            .option("nullValue", CSV_NULL)
+            .option("emptyValue", "")
+            .option("multiLine", True)
+            .option("mode", "FAILFAST")
             .csv(path))
 
 
 def write_csv_table(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with header CSV files; times keep microseconds and text keeps its spaces."""
+    """Overwrite ``path`` with header CSV files; times keep microseconds, text its spaces and line breaks."""
     (df.write.mode("overwrite")
      .option("header", True)
      .option("escape", '"')
      .option("timestampNTZFormat", TIMESTAMP_FORMAT)
      .option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False)
+     .option("nullValue", CSV_NULL)
+     .option("quoteAll", True)
      .csv(path))
 
 
