@@ -18,12 +18,6 @@ def above_quantile(df: DataFrame, column: str, q: float = 0.99) -> DataFrame:
     return with_scalars(df, threshold).where(F.col(column) > F.col("_t")).drop("_t")
 
 
-def above_threshold(df: DataFrame, column: str, threshold: DataFrame) -> DataFrame:
-    """Rows strictly above the single value held by the one-row ``threshold`` table."""
-    t = threshold.select(F.col(threshold.columns[0]).alias("_t"))
-    return with_scalars(df, t).where(F.col(column) > F.col("_t")).drop("_t")
-
-
 def buyer_counts(tx: DataFrame) -> DataFrame:
     """Rows per non-null buyer."""
     return (tx.where(F.col("buyer_id").isNotNull())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from payscope.functions.columns import (MICROS_PER_DAY, is_promo, micros_between, month_text, pct,
                                         whole_days_between)
-from payscope.operators.features import buyer_history_order, is_suspicious
+from payscope.operators.features import HISTORY_ORDER, is_suspicious
 from payscope.operators.ordered import sequence_within
 from payscope.operators.rules import is_flagged
 
@@ -54,7 +54,7 @@ def dormant_reactivation(tx: DataFrame, companies: DataFrame, idle_days: int = 3
     """
     rows = tx.where(F.col("buyer_id").isNotNull()).select(
         "dpt_id", "transaction_updated_datetime", "buyer_id", "seller_id", "transaction_created_datetime")
-    seq = sequence_within(rows, ["buyer_id"], buyer_history_order(),
+    seq = sequence_within(rows, ["buyer_id"], HISTORY_ORDER,
                           carry=["transaction_created_datetime"], carry_prefix="_prev_")
     prev = F.col("_prev_transaction_created_datetime")
     back = seq.where(prev.isNotNull()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payscope.functions.columns import epoch_start, is_promo, micros_between, pct
-from payscope.operators.ordered import group_quantiles
+from payscope.operators.ordered import group_quantiles, join_groups
 from payscope.operators.rules import PAIR, pair_relationship_report
 
 AMOUNT = "transaction_amount"
@@ -56,7 +56,7 @@ def request_fee_anomalies(requests: DataFrame, k: float = 1.5) -> DataFrame:
     fences = group_quantiles(rows, ["company_id"], "total_fee_amount", {"q1": 0.25, "q3": 0.75}).select(
         "company_id", (F.col("q1") - k * iqr).alias("lower_fence"), (F.col("q3") + k * iqr).alias("upper_fence"))
     fee = F.col("total_fee_amount")
-    return (rows.join(fences, "company_id").where((fee < F.col("lower_fence")) | (fee > F.col("upper_fence")))
+    return (join_groups(rows, fences, ["company_id"]).where((fee < F.col("lower_fence")) | (fee > F.col("upper_fence")))
             .select("request_id", "company_id", "document_type", "total_fee_amount", "request_created_datetime",
                     "lower_fence", "upper_fence"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from payscope.functions.columns import epoch_seconds, is_promo, round_half_even, seconds_between, with_scalars
 from payscope.operators.audits import pair_counts
-from payscope.operators.ordered import GROUP_SIZE, group_quantiles, sequence_within
+from payscope.operators.ordered import GROUP_SIZE, group_quantiles, join_groups, sequence_within
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -16,10 +16,8 @@ METRIC_COLUMNS = ["dpt_id", "transaction_updated_datetime", "buyer_id", "seller_
                   "burst_activity", "unusual_gap", "burst_amount"]
 
 
-def buyer_history_order():
-    """Total order of a buyer's rows: created time, then payment id, then update time."""
-    return [F.col("transaction_created_datetime").asc(), F.col("dpt_id").asc(),
-            F.col("transaction_updated_datetime").asc()]
+# Total order of a party's payments.
+HISTORY_ORDER = ["transaction_created_datetime", "dpt_id", "transaction_updated_datetime"]
 
 
 def inter_arrival(tx: DataFrame) -> DataFrame:
@@ -28,9 +26,8 @@ def inter_arrival(tx: DataFrame) -> DataFrame:
     Also adds ``buyer_rows``, the size of the buyer's history. Rows without a
     buyer are dropped. Skew-safe: a hot buyer is split over many tasks.
     """
-    # The ordered scan is opaque to column pruning, so keep only what the metrics use.
     rows = tx.where(F.col("buyer_id").isNotNull()).select(*METRIC_COLUMNS[:6])
-    seq = sequence_within(rows, ["buyer_id"], buyer_history_order(),
+    seq = sequence_within(rows, ["buyer_id"], HISTORY_ORDER,
                           carry=["transaction_created_datetime"], carry_prefix="_prev_")
     gap = seconds_between("_prev_transaction_created_datetime", "transaction_created_datetime")
     return (seq.withColumn("time_diff", F.coalesce(gap, F.lit(0.0)))
@@ -64,7 +61,7 @@ def transaction_frequency_metrics(tx: DataFrame, burst_ratio: float = 0.1, fence
     """
     gaps = inter_arrival(tx)
     stats = buyer_quartiles(gaps)
-    j = gaps.join(stats, "buyer_id", "left")
+    j = join_groups(gaps, stats, ["buyer_id"], "left", counted=tx)
     enough = F.col("buyer_rows") >= min_count
     td, amt = F.col("time_diff"), F.col("transaction_amount")
     gap_iqr = F.col("gap_q3") - F.col("gap_q1")

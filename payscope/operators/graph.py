@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payscope.functions.columns import with_scalars
-from payscope.operators.ordered import SEQ, sequence_within
+from payscope.operators.ordered import SEQ, join_groups, sequence_within
 from payscope.operators.rules import attach_party_flags
 from payscope.session import checkpoint_dir
 
@@ -54,7 +54,7 @@ def _large_star(e: DataFrame) -> DataFrame:
     """Link every larger neighbour of u to the smallest member of u's neighbourhood."""
     adj = _both_ways(e)
     m = adj.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return (adj.join(m, "u").where(F.col("v") > F.col("u"))
+    return (join_groups(adj, m, ["u"]).where(F.col("v") > F.col("u"))
             .select(F.col("v").alias("src"), F.col("m").alias("dst")))
 
 
@@ -62,7 +62,7 @@ def _small_star(e: DataFrame) -> DataFrame:
     """Link u and its smaller neighbours to the smallest of them."""
     adj = _both_ways(e).where(F.col("v") <= F.col("u"))
     m = adj.groupBy("u").agg(F.min("v").alias("m"))
-    linked = adj.join(m, "u").select(F.col("v").alias("a"), "m")
+    linked = join_groups(adj, m, ["u"]).select(F.col("v").alias("a"), "m")
     own = m.select(F.col("u").alias("a"), "m")
     return linked.unionByName(own).where(F.col("a") != F.col("m")).select(
         F.col("a").alias("src"), F.col("m").alias("dst"))
@@ -72,6 +72,15 @@ def _canonical(e: DataFrame) -> DataFrame:
     return e.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
 
 
+def _is_stars(e: DataFrame) -> bool:
+    """Whether every child (``dst``) has one parent (``src``) and no parent is itself a child."""
+    ends = F.array(F.struct(F.col("dst").alias("id"), F.lit(1).alias("child"), F.lit(0).alias("parent")),
+                   F.struct(F.col("src").alias("id"), F.lit(0).alias("child"), F.lit(1).alias("parent")))
+    roles = e.select(F.explode(ends).alias("end")).groupBy("end.id").agg(
+        F.sum("end.child").alias("parents"), F.max("end.parent").alias("is_parent"))
+    return roles.where((F.col("parents") > 1) | ((F.col("parents") == 1) & (F.col("is_parent") == 1))).isEmpty()
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``id`` and ``component`` (smallest member id) for every vertex.
 
@@ -82,18 +91,12 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
-    verts = vertices(edges)
     e = _canonical(edges).checkpoint()
+    verts = vertices(e)
     for _ in range(max_rounds):
-        e = _canonical(_small_star(_canonical(_large_star(e)))).checkpoint()
-        # Edges are stored smaller-first, so ``src`` is the parent side. The
-        # graph is a set of stars when every child (``dst``) has one parent and
-        # no parent is also somebody's child.
-        edge_count = e.count()
-        child_count = e.select("dst").distinct().count()
-        parents_as_children = (e.select(F.col("src").alias("dst")).distinct()
-                               .join(e.select("dst"), "dst", "left_semi").count())
-        if child_count == edge_count and parents_as_children == 0:
+        e = _canonical(_large_star(e)).checkpoint()
+        e = _canonical(_small_star(e)).checkpoint()
+        if _is_stars(e):
             break
     else:
         raise RuntimeError("connected components did not converge")
@@ -105,12 +108,16 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
 def component_sizes(components: DataFrame) -> DataFrame:
     """Vertices per component and its size rank (largest first, ties to the smaller id).
 
-    The rank comes from a distributed ordered scan, not a single-task window.
+    A component ranks behind all larger ones and the equal ones with a smaller
+    id. There are few distinct sizes (at most the square root of twice the
+    vertex count), so their table is broadcast.
     """
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("vertex_count"))
-    ranked = sequence_within(sizes.withColumn("_all", F.lit(0)), ["_all"],
-                             [F.col("vertex_count").desc(), F.col("component").asc()])
-    return ranked.select("component", "vertex_count", F.col(SEQ).cast("bigint").alias("size_rank"))
+    larger = Window.orderBy(F.col("vertex_count").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    counts = (sizes.groupBy("vertex_count").agg(F.count(F.lit(1)).alias("_n"))
+              .select("vertex_count", F.coalesce(F.sum("_n").over(larger), F.lit(0)).alias("_larger")))
+    return (sequence_within(sizes, ["vertex_count"], ["component"]).join(F.broadcast(counts), "vertex_count")
+            .select("component", "vertex_count", (F.col("_larger") + F.col(SEQ)).alias("size_rank")))
 
 
 def component_at_rank(components: DataFrame, rank: int = 1) -> DataFrame:

@@ -1,217 +1,139 @@
-"""Skew-safe ordered scans: position, group size and previous values within groups.
+"""Positions, previous rows and exact quantiles within groups of any size.
 
 A window ``partitionBy(key).orderBy(...)`` sends every row of a key to one task,
-so one hot buyer or pair holding a third of the table would run in a single
-task. ``sequence_within`` gives the same answers without that limit:
-
-1. range-partition and sort by (group keys, order keys); the sampled range
-   bounds split a hot group over as many partitions as its size needs;
-2. one Arrow pass per partition numbers the rows of each run of equal group
-   keys, measures the run and carries the previous row's values;
-3. the first and last run of every partition may continue in the neighbouring
-   partitions. Their lengths form a table with at most two rows per partition,
-   whose prefix and suffix sums (a window over that tiny table) are broadcast
-   back by partition id to finish the numbering.
-
-The only shuffle is the range exchange; nothing is collected to the driver.
+so a buyer or pair holding a third of the table would run in a single task.
+Here the ordering column is cut into slices first, at quantiles of the whole
+column. Windows run over (key, slice); a table with one row per key and slice
+says how many rows come before each slice. Large groups spread over up to
+``MAX_SLICES`` tasks, everything stays in Spark's own operators, which spill to
+disk, and a recomputed partition gives the same rows.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-import sys
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import StorageLevel
-from pyspark import cloudpickle
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from payscope.functions.columns import null_safe_equal
 
-# The per-partition pass runs in Python workers; shipping this module by value
-# means executors need only pyarrow and numpy, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from payscope.functions.columns import epoch_start, micros_between
 
 SEQ = "_seq"
 GROUP_SIZE = "_group_size"
+MAX_SLICES = 2000
+SLICE_ROWS = 1_000_000
+# Groups that ``join_groups`` splits: any other holds under a thousandth of all rows.
+MAX_LARGE_GROUPS = 1000
 
-_PID = "_pid"
-_LSEQ = "_lseq"
-_LLEN = "_llen"
-_FIRST = "_run_first"
-_LAST = "_run_last"
-
-
-def _run_starts(table: pa.Table, group_cols: Sequence[str]) -> np.ndarray:
-    n = table.num_rows
-    start = np.zeros(n, dtype=bool)
-    if n == 0:
-        return start
-    start[0] = True
-    if n == 1:
-        return start
-    for name in group_cols:
-        arr = table.column(name).combine_chunks()
-        cur, prev = arr.slice(1), arr.slice(0, n - 1)
-        differs = pc.fill_null(pc.not_equal(cur, prev), False)
-        one_null = pc.xor(pc.is_null(cur), pc.is_null(prev))
-        start[1:] |= pc.or_(differs, one_null).to_numpy(zero_copy_only=False)
-    return start
-
-
-def _local_pass(group_cols: Sequence[str], carry: Sequence[tuple[str, str]]):
-    def run(batches):
-        batches = list(batches)
-        if not batches:
-            return
-        table = pa.Table.from_batches(batches)
-        n = table.num_rows
-        if n == 0:
-            return
-        start = _run_starts(table, group_cols)
-        run_id = np.cumsum(start) - 1
-        starts_at = np.flatnonzero(start)
-        lengths = np.diff(np.append(starts_at, n))
-        idx = np.arange(n)
-        lseq = idx - starts_at[run_id] + 1
-        llen = lengths[run_id]
-        out = table
-        for src, dst in carry:
-            arr = table.column(src).combine_chunks()
-            take = pa.array(idx - 1, type=pa.int64(), mask=start)
-            out = out.append_column(dst, pc.take(arr, take))
-        out = (out.append_column(_LSEQ, pa.array(lseq.astype(np.int64)))
-               .append_column(_LLEN, pa.array(llen.astype(np.int64)))
-               .append_column(_FIRST, pa.array(run_id == 0))
-               .append_column(_LAST, pa.array(run_id == run_id[-1])))
-        yield from out.to_batches()
-
-    return run
-
-
-def sequence_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
-                    carry: Sequence[str] = (), carry_prefix: str = "prev_",
-                    num_partitions: int | None = None) -> DataFrame:
-    """Add ``_seq`` (1-based position in the group), ``_group_size`` and previous values.
+_KEY = "_key"
+_SLICE = "_slice"
+_VALUE = "_value"
+
+
+def _as_number(df: DataFrame, column: str) -> Column:
+    if df.schema[column].dataType.typeName() == "timestamp_ntz":
+        return micros_between(epoch_start(), column).cast("double")
+    return F.col(column).cast("double")
 
-    ``order`` must be a total order within each group. For every column ``c`` in
-    ``carry`` the result holds ``{carry_prefix}{c}``, the value of the previous
-    row of the same group, null on the group's first row. Null group keys form
-    a group of their own.
+
+def _in_slices(df: DataFrame, column: str, slice_rows: int) -> DataFrame:
+    """Add ``_slice``, which never falls as ``column`` rises; nulls are in the first slice.
+
+    The cuts come from a quantile sketch: they decide how evenly the work is
+    spread, not the results. At most ``MAX_SLICES`` numbers reach the driver.
     """
-    group_cols = list(group_cols)
-    keys = [F.col(c).asc_nulls_first() for c in group_cols] + list(order)
-    carry_pairs = [(c, f"{carry_prefix}{c}") for c in carry]
-    fields = list(df.schema.fields)
-    by_name = {f.name: f for f in fields}
-    out_schema = T.StructType(
-        fields + [T.StructField(_PID, T.IntegerType())]
-        + [T.StructField(dst, by_name[src].dataType) for src, dst in carry_pairs]
-        + [T.StructField(_LSEQ, T.LongType()),
-           T.StructField(_LLEN, T.LongType()), T.StructField(_FIRST, T.BooleanType()),
-           T.StructField(_LAST, T.BooleanType())])
-
-    ranged = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
-    # The partition's number is a column, not the running task's: it stays the
-    # same when rows are computed again inside a union or a coalesce.
-    local = (ranged.sortWithinPartitions(*keys).withColumn(_PID, F.spark_partition_id())
-             .mapInArrow(_local_pass(group_cols, carry_pairs), out_schema)
-             .persist(StorageLevel.MEMORY_AND_DISK))
-
-    bounds = _partition_bounds(local, group_cols, [c for c, _ in carry_pairs])
-    joined = local.join(F.broadcast(bounds), _PID, "left")
-
-    head = F.col(_FIRST) & F.col("_cont")
-    prefix = F.when(head, F.col("_prefix")).otherwise(F.lit(0))
-    suffix = F.when(F.col(_LAST) & F.col("_cont_next"), F.col("_suffix")).otherwise(F.lit(0))
-    result = joined.withColumns({
-        SEQ: F.col(_LSEQ) + prefix,
-        GROUP_SIZE: F.col(_LLEN) + prefix + suffix,
-        **{dst: F.when(head & (F.col(_LSEQ) == 1), F.col(f"_last_{src}")).otherwise(F.col(dst))
-           for src, dst in carry_pairs},
-    })
-    keep = [f.name for f in fields] + [dst for _, dst in carry_pairs] + [SEQ, GROUP_SIZE]
-    return result.select(*keep)
-
-
-def _partition_bounds(local: DataFrame, group_cols: list[str], carry_src: list[str]) -> DataFrame:
-    """Per partition: how far its first run reaches back and its last run reaches forward.
-
-    At most one row per partition, so the result's size is bounded by the
-    partition count and is safe to broadcast.
+    number = _as_number(df, column)
+    found = df.agg(F.count(number), F.percentile_approx(number, [i / MAX_SLICES for i in range(1, MAX_SLICES)],
+                                                        10 * MAX_SLICES)).first()
+    step = max(1, math.ceil(MAX_SLICES * slice_rows / max(found[0], 1)))
+    cuts = sorted({x for x in (found[1] or [])[step - 1::step] if math.isfinite(x)}) or [0.0]
+    bucketizer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_number", outputCol=_SLICE,
+                            handleInvalid="keep")
+    return bucketizer.transform(df.withColumn("_number", F.coalesce(number, F.lit(-math.inf)))).drop("_number")
+
+
+def _slice_positions(slices: DataFrame) -> DataFrame:
+    """Add ``_before``, the rows in earlier slices of the key, and the key's total."""
+    earlier = Window.partitionBy(_KEY).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    return slices.withColumns({"_before": F.coalesce(F.sum("_rows").over(earlier), F.lit(0)),
+                               GROUP_SIZE: F.sum("_rows").over(Window.partitionBy(_KEY))})
+
+
+def sequence_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[str], carry: Sequence[str] = (),
+                    carry_prefix: str = "prev_", slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """Add ``_seq`` (1-based position in the group), ``_group_size`` and previous values.
+
+    ``order`` names columns, all ascending with nulls first, that give a total
+    order within each group; the first is a number or a zone-less time. For
+    every column ``c`` in ``carry`` the result holds ``{carry_prefix}{c}``, the
+    value of the previous row of the same group, null on the group's first row.
+    Null group keys form a group of their own.
     """
-    first_rows = (local.where(F.col(_FIRST) & (F.col(_LSEQ) == 1))
-                  .select(F.col(_PID), *[F.col(c).alias(f"_gf_{c}") for c in group_cols],
-                          F.col(_LLEN).alias("_lf"), F.col(_LAST).alias("_single")))
-    last_rows = (local.where(F.col(_LAST) & (F.col(_LSEQ) == F.col(_LLEN)))
-                 .select(F.col(_PID), *[F.col(c).alias(f"_gl_{c}") for c in group_cols],
-                         F.col(_LLEN).alias("_ll"), *[F.col(c).alias(f"_last_{c}") for c in carry_src]))
-    b = first_rows.join(last_rows, _PID)
-    w = Window.orderBy(_PID)
-    w_run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    gf = [F.col(f"_gf_{c}") for c in group_cols]
-    gl = [F.col(f"_gl_{c}") for c in group_cols]
-    b = b.withColumns({
-        "_cont": F.coalesce(null_safe_equal(gf, [F.lag(c).over(w) for c in gl])
-                            & F.lag(F.lit(True)).over(w), F.lit(False)),
-        "_cont_next": F.coalesce(null_safe_equal(gl, [F.lead(c).over(w) for c in gf])
-                                 & F.lead(F.lit(True)).over(w), F.lit(False)),
-    })
-    # Forward: a run continues through partitions that hold only that run.
-    b = b.withColumn("_seg", F.sum((~(F.col("_single") & F.col("_cont"))).cast("int")).over(w_run))
-    b = b.withColumn("_carry", F.sum("_ll").over(Window.partitionBy("_seg").orderBy(_PID)
-                                                 .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    # Backward: the same, read from the last partition down.
-    wr = Window.orderBy(F.col(_PID).desc())
-    b = b.withColumn("_seg_r", F.sum((~(F.col("_single") & F.col("_cont_next"))).cast("int"))
-                     .over(wr.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    b = b.withColumn("_carry_r", F.sum("_lf").over(Window.partitionBy("_seg_r").orderBy(F.col(_PID).desc())
-                                                   .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    b = b.withColumns({
-        "_prefix": F.lag("_carry").over(w),
-        "_suffix": F.lead("_carry_r").over(w),
-        **{f"_last_{c}": F.lag(f"_last_{c}").over(w) for c in carry_src},
-    })
-    return b.select(_PID, "_cont", "_cont_next", "_prefix", "_suffix", *[f"_last_{c}" for c in carry_src])
-
-
-def group_quantiles(df: DataFrame, group_cols: Sequence[str], value: str,
-                    probs: dict[str, float], count_name: str = "n") -> DataFrame:
+    previous = {f"{carry_prefix}{c}": c for c in carry}
+    # Inside a struct null equals null, so joins keep the groups with null keys.
+    rows = _in_slices(df.withColumn(_KEY, F.struct(*group_cols)), order[0], slice_rows)
+    last = [(F.max(c) if c == order[0] else F.max(F.struct(*order, F.col(c).alias("_carried")))["_carried"])
+            .alias(f"_last_{c}") for c in carry]
+    slices = _slice_positions(rows.groupBy(_KEY, _SLICE).agg(F.count(F.lit(1)).alias("_rows"), *last))
+    by_slice = Window.partitionBy(_KEY).orderBy(_SLICE)
+    slices = slices.select(_KEY, _SLICE, "_before", GROUP_SIZE,
+                           *[F.lag(f"_last_{c}").over(by_slice).alias(f"_last_{c}") for c in carry])
+    within = Window.partitionBy(_KEY, _SLICE).orderBy(*order)
+    numbered = rows.withColumns({"_place": F.row_number().over(within),
+                                 **{name: F.lag(c).over(within) for name, c in previous.items()}})
+    return numbered.join(slices, [_KEY, _SLICE]).select(
+        *df.columns,
+        *[F.when(F.col("_place") == 1, F.col(f"_last_{c}")).otherwise(F.col(name)).alias(name)
+          for name, c in previous.items()],
+        (F.col("_before") + F.col("_place")).alias(SEQ), GROUP_SIZE)
+
+
+def _counted_values(df: DataFrame, group_cols: Sequence[str], value: str,
+                    slice_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Rows per group and distinct non-null value, and the positions of the slices they lie in."""
+    values = df.select(F.struct(*group_cols).alias(_KEY), F.col(value).alias(_VALUE)).where(F.col(_VALUE).isNotNull())
+    sliced = _in_slices(values, _VALUE, slice_rows)
+    counts = sliced.groupBy(_KEY, _SLICE, _VALUE).agg(F.count(F.lit(1)).alias("_count"))
+    return counts, _slice_positions(sliced.groupBy(_KEY, _SLICE).agg(F.count(F.lit(1)).alias("_rows")))
+
+
+def _with_last_position(counts: DataFrame, slices: DataFrame) -> DataFrame:
+    """Add ``_end``, the position of each value's last row within its group."""
+    up_to = Window.partitionBy(_KEY, _SLICE).orderBy(_VALUE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return counts.join(slices, [_KEY, _SLICE]).withColumn("_end", F.col("_before") + F.sum("_count").over(up_to))
+
+
+def group_quantiles(df: DataFrame, group_cols: Sequence[str], value: str, probs: dict[str, float],
+                    count_name: str = "n", slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Exact, linearly interpolated quantiles of ``value`` per group, nulls ignored.
 
     For the n sorted values v0..v(n-1) of a group, quantile p lies at position
     p*(n-1), between its two neighbours. One row per group with at least one
     value: the group keys, ``count_name`` and one column per entry of ``probs``.
-    Groups of any size are handled: positions come from ``sequence_within``,
-    so only the handful of rows at the wanted positions are aggregated.
+    Equal values are counted before they are ordered, and only slices that hold
+    a wanted position are ordered at all.
     """
-    group_cols = list(group_cols)
-    values = df.select(*group_cols, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    ranked = sequence_within(values, group_cols, [F.col("_v").asc()])
-    pos = {name: (F.col(GROUP_SIZE) - 1).cast("double") * F.lit(float(p)) for name, p in probs.items()}
-    wanted = F.lit(False)
-    for p in pos.values():
-        lo = F.floor(p) + 1
-        wanted = wanted | (F.col(SEQ) == lo) | (F.col(SEQ) == lo + 1)
-    picked = ranked.where(wanted).withColumns({f"_pos_{k}": p for k, p in pos.items()})
-    aggs = [F.max(GROUP_SIZE).alias(count_name)]
-    for name in probs:
-        p = F.col(f"_pos_{name}")
-        aggs.append(F.max(F.when(F.col(SEQ) == F.floor(p) + 1, F.col("_v"))).alias(f"_lo_{name}"))
-        aggs.append(F.max(F.when(F.col(SEQ) == F.floor(p) + 2, F.col("_v"))).alias(f"_hi_{name}"))
-        aggs.append(F.max(p - F.floor(p)).alias(f"_frac_{name}"))
-    grouped = picked.groupBy(*group_cols).agg(*aggs)
-    out = grouped.withColumns({
-        name: F.when(F.col(f"_frac_{name}") == 0, F.col(f"_lo_{name}"))
-               .otherwise(F.col(f"_lo_{name}") + (F.col(f"_hi_{name}") - F.col(f"_lo_{name}"))
-                          * F.col(f"_frac_{name}"))
-        for name in probs})
-    return out.select(*group_cols, count_name, *probs.keys())
+    counts, slices = _counted_values(df, group_cols, value, slice_rows)
+    place = {name: (F.col(GROUP_SIZE) - 1).cast("double") * F.lit(float(p)) for name, p in probs.items()}
+    wanted = [F.floor(p) + i for p in place.values() for i in (1, 2)]
+    holds = [(r > F.col("_before")) & (r <= F.col("_before") + F.col("_rows")) for r in wanted]
+    values = _with_last_position(counts, slices.where(F.array_contains(F.array(*holds), True)))
+
+    def value_at(position: Column) -> Column:
+        here = (position <= F.col("_end")) & (position > F.col("_end") - F.col("_count"))
+        return F.max(F.when(here, F.col(_VALUE)))
+
+    found = values.groupBy(_KEY).agg(
+        F.max(GROUP_SIZE).alias(count_name),
+        *[c for name, p in place.items() for c in (value_at(F.floor(p) + 1).alias(f"_lo_{name}"),
+                                                   value_at(F.floor(p) + 2).alias(f"_hi_{name}"),
+                                                   F.max(p - F.floor(p)).alias(f"_part_{name}"))])
+    return found.select(f"{_KEY}.*", count_name, *[
+        F.when(F.col(f"_part_{name}") == 0, F.col(f"_lo_{name}"))
+        .otherwise(F.col(f"_lo_{name}") + (F.col(f"_hi_{name}") - F.col(f"_lo_{name}")) * F.col(f"_part_{name}"))
+        .alias(name) for name in probs])
 
 
 def global_quantiles(df: DataFrame, value: str, probs: dict[str, float], count_name: str = "n") -> DataFrame:
@@ -219,3 +141,31 @@ def global_quantiles(df: DataFrame, value: str, probs: dict[str, float], count_n
     keyed = df.select(F.lit(0).alias("_all"), F.col(value))
     found = group_quantiles(keyed, ["_all"], value, probs, count_name)
     return found.agg(F.coalesce(F.max(count_name), F.lit(0)).alias(count_name), *[F.max(c).alias(c) for c in probs])
+
+
+def value_ranks(df: DataFrame, value: str, rank: str, slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """Every distinct non-null value with ``rank``: 1 + the number of rows with a strictly larger one."""
+    counts, slices = _counted_values(df.select(F.lit(0).alias("_all"), value), ["_all"], value, slice_rows)
+    return _with_last_position(counts, slices).select(
+        F.col(_VALUE).alias(value), (F.col(GROUP_SIZE) - F.col("_end") + 1).alias(rank))
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner",
+                counted: DataFrame | None = None, task_rows: int = 5_000_000) -> DataFrame:
+    """Join ``rows`` with a table of one row per group, spreading the rows of large groups over several tasks.
+
+    Groups with more than ``task_rows`` rows are dealt over several parts, and
+    their row in ``groups`` is repeated for each part. The table of large groups
+    is broadcast: it has at most ``MAX_LARGE_GROUPS`` rows. ``counted`` may name
+    a cheaper table with the same keys to count the groups in.
+    """
+    keys = list(keys)
+    large = ((rows if counted is None else counted).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+             .where(F.col("_rows") > task_rows).orderBy(F.col("_rows").desc(), *keys).limit(MAX_LARGE_GROUPS)
+             .select(*keys, F.ceil(F.col("_rows") / task_rows).cast("int").alias("_parts")))
+    parts = F.coalesce("_parts", F.lit(1))
+    dealt = (rows.join(F.broadcast(large), keys, "left")
+             .withColumn("_part", F.pmod(F.xxhash64(*rows.columns), parts).cast("int")).drop("_parts"))
+    copies = (groups.join(F.broadcast(large), keys, "left")
+              .withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_parts"))
+    return dealt.join(copies, [*keys, "_part"], how).drop("_part")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from payscope.functions.columns import (MICROS_PER_DAY, with_scalars, calendar_days_between, is_promo, micros_between, pct,
                                         whole_days_between)
-from payscope.operators.ordered import GROUP_SIZE, SEQ, sequence_within
+from payscope.operators.ordered import GROUP_SIZE, SEQ, join_groups, sequence_within
 
 # Reason text of the promotion misuse report (Indonesian: "repeated promotion
 # use above the threshold"), kept verbatim for downstream consumers.
@@ -79,11 +79,10 @@ def repeated_promo_rows(tx: DataFrame, min_count: int = 3) -> DataFrame:
     rows = promo_rows(tx).where(F.col("buyer_id").isNotNull()).select(
         "dpt_id", "transaction_updated_datetime", "buyer_id", "seller_id", "dpt_promotion_id",
         "transaction_created_datetime")
-    order = [F.col("transaction_created_datetime").asc(), F.col("dpt_id").asc(),
-             F.col("transaction_updated_datetime").asc()]
+    order = ["transaction_created_datetime", "dpt_id", "transaction_updated_datetime"]
     numbered = sequence_within(rows, BUYER_PROMO, order).where(F.col(GROUP_SIZE) >= min_count)
     spans = _repeated_groups(tx, min_count).select(*BUYER_PROMO, "first_transaction_time", "last_transaction_time")
-    return (numbered.join(spans, BUYER_PROMO)
+    return (join_groups(numbered, spans, BUYER_PROMO, counted=rows)
             .select("dpt_id", "transaction_updated_datetime", "buyer_id", "seller_id", "dpt_promotion_id",
                     "transaction_created_datetime", F.col(SEQ).alias("consecutive_promo_count"),
                     F.col(GROUP_SIZE).alias("max_consecutive_count"),

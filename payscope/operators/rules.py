@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from payscope.functions.columns import (month_text, round_half_even, round_half_up, self_flag,
                                         whole_days_between)
 from payscope.operators.features import is_suspicious
-from payscope.operators.ordered import group_quantiles
+from payscope.operators.ordered import group_quantiles, join_groups
 
 PAIR = ["buyer_id", "seller_id"]
 PARTY_FLAGS = ["buyer_fraud_flag", "buyer_blacklist_flag", "seller_fraud_flag", "seller_blacklist_flag"]
@@ -32,7 +32,7 @@ def pair_amount_outliers(tx: DataFrame, k: float = 1.5) -> DataFrame:
         F.greatest(F.lit(0.0), round_half_even("_low")).alias("lower_bound"),
         round_half_even("_high").alias("upper_bound"))
     rows = tx.where(F.col("transaction_amount").isNotNull())
-    return (rows.join(fences, PAIR)
+    return (join_groups(rows, fences, PAIR)
             .where((F.col("transaction_amount") < F.col("lower_bound"))
                    | (F.col("transaction_amount") > F.col("upper_bound")))
             .select("dpt_id", "transaction_updated_datetime", *PAIR, "transaction_amount",
@@ -46,7 +46,7 @@ def pair_relationship_report(tx: DataFrame, k: float = 1.5) -> DataFrame:
     """
     rows = tx.where(F.col("buyer_id").isNotNull() & F.col("seller_id").isNotNull())
     fences = pair_quartile_fences(rows, k).select(*PAIR, "_high")
-    joined = rows.join(fences, PAIR, "left")
+    joined = join_groups(rows, fences, PAIR, "left")
     out = joined.groupBy(*PAIR).agg(
         F.count(F.lit(1)).alias("frequency"),
         F.max("transaction_amount").alias("_max"),
@@ -118,22 +118,27 @@ def any_party_flagged() -> Column:
 
 def flagged_user_transactions(tx: DataFrame, companies: DataFrame) -> DataFrame:
     """Payments where either side is flagged, with both parties' flags and the self flag."""
-    j = attach_party_flags(tx, companies).where(
-        (F.col("buyer_fraud_flag") == 1) | (F.col("buyer_blacklist_flag") == 1)
-        | (F.col("seller_fraud_flag") == 1) | (F.col("seller_blacklist_flag") == 1))
+    j = attach_party_flags(tx, companies).where(any_party_flagged())
     return j.select("dpt_id", "buyer_id", "seller_id", "transaction_amount", "payment_method_name",
                     "payment_provider_name", "transaction_created_datetime", "dpt_promotion_id",
                     "transaction_updated_datetime", *PARTY_FLAGS, self_flag().alias("is_self_transaction"))
 
 
 def flagged_connections(tx: DataFrame, companies: DataFrame) -> DataFrame:
-    """Per pair with a flagged side: counts, amount, first and last time, span and max flags."""
-    j = flagged_user_transactions(tx, companies)
-    return (j.groupBy(*PAIR).agg(
+    """Per pair with a flagged side: counts, amount, first and last time, span and max flags.
+
+    Payments are summed per pair before the flags are joined, so a busy seller
+    brings one row per buyer. A company with several rows still counts its
+    payments once for each.
+    """
+    pairs = tx.groupBy(*PAIR).agg(
         F.count(F.lit(1)).alias("total_transactions"),
         F.sum("transaction_amount").alias("total_amount"),
         F.min("transaction_created_datetime").alias("first_transaction"),
-        F.max("transaction_created_datetime").alias("last_transaction"),
+        F.max("transaction_created_datetime").alias("last_transaction"))
+    return (attach_party_flags(pairs, companies).where(any_party_flagged()).groupBy(*PAIR).agg(
+        F.sum("total_transactions").alias("total_transactions"), F.sum("total_amount").alias("total_amount"),
+        F.min("first_transaction").alias("first_transaction"), F.max("last_transaction").alias("last_transaction"),
         *[F.max(c).alias(c) for c in PARTY_FLAGS])
         .select(*PAIR, self_flag().alias("is_self_transaction"), "total_transactions", "total_amount",
                 "first_transaction", "last_transaction",
@@ -166,11 +171,13 @@ def fraud_report_by_month(metrics: DataFrame, companies: DataFrame) -> DataFrame
     Suspicious pairs are pairs with a suspicious row that month that are not
     fraud pairs. Pairs are counted only when both sides are known.
     """
-    j = (attach_party_flags(metrics, companies, ("user_fraud_flag",))
-         .withColumns({"report_month": month_text("transaction_created_datetime"),
-                       "_fraud": F.coalesce((F.col("buyer_fraud_flag") == 1)
-                                            | (F.col("seller_fraud_flag") == 1), F.lit(False)),
-                       "_susp": F.coalesce(is_suspicious(), F.lit(False))}))
+    # One row per month and pair goes into the joins, however many payments it has.
+    monthly = (metrics.groupBy(month_text("transaction_created_datetime").alias("report_month"), *PAIR)
+               .agg(F.sum("transaction_amount").alias("transaction_amount"),
+                    F.max(F.coalesce(is_suspicious(), F.lit(False))).alias("_susp")))
+    j = (attach_party_flags(monthly, companies, ("user_fraud_flag",))
+         .withColumn("_fraud", F.coalesce((F.col("buyer_fraud_flag") == 1)
+                                          | (F.col("seller_fraud_flag") == 1), F.lit(False))))
     fraud = j.groupBy("report_month").agg(
         round_half_even(F.sum(F.when(F.col("_fraud"), F.col("transaction_amount")))).cast("bigint")
         .alias("fraud_transaction_amounts"),

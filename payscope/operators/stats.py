@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from payscope.functions.columns import (AMOUNT_BIN_EDGES, PAIR_FREQUENCY_EDGES, is_self, pct,
                                         right_closed_bin, with_scalars)
 from payscope.operators.audits import pair_counts
-from payscope.operators.ordered import SEQ, global_quantiles, sequence_within
+from payscope.operators.ordered import global_quantiles, join_groups, value_ranks
 
 AMOUNT = "transaction_amount"
 # Accuracy of the approximate quantile sketch: rank error at most n / 10000,
@@ -126,20 +126,15 @@ def day_drilldown(tx: DataFrame, day: str = "2023-08-21") -> DataFrame:
 def peak_day_drilldown(tx: DataFrame) -> DataFrame:
     """Rows of the day with the largest total amount, with their amount rank that day.
 
-    amount_rank = 1 + rows that day with a strictly larger amount; both
-    positions come from skew-safe ordered scans rather than one-day windows.
+    amount_rank = 1 + rows that day with a strictly larger amount.
     """
     day = F.to_date("transaction_created_datetime")
     peak = (daily_volume(tx).where(F.col("total_transaction_amount").isNotNull())
             .orderBy(F.col("total_transaction_amount").desc(), "transaction_date").limit(1)
             .select(F.col("transaction_date").alias("peak_date")))
     rows = tx.withColumn("peak_date", day).join(F.broadcast(peak), "peak_date")
-    tie = [F.col("dpt_id").asc(), F.col("transaction_updated_datetime").asc()]
-    by_amount = sequence_within(rows, ["peak_date"], [F.col(AMOUNT).desc_nulls_last()] + tie)
-    by_amount = by_amount.withColumnRenamed(SEQ, "_pos").drop("_group_size")
-    within_tie = sequence_within(by_amount, ["peak_date", AMOUNT], tie).withColumnRenamed(SEQ, "_tie")
-    rank = F.when(F.col(AMOUNT).isNotNull(), F.col("_pos") - F.col("_tie") + 1)
-    return within_tie.select(*tx.columns, "peak_date", rank.cast("bigint").alias("amount_rank"))
+    ranks = value_ranks(rows, AMOUNT, "amount_rank")
+    return join_groups(rows, ranks, [AMOUNT], "left").select(*tx.columns, "peak_date", "amount_rank")
 
 
 def box_summary(tx: DataFrame, column: str = AMOUNT, k: float = 1.5, approximate: bool = False) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from payscope.operators.ordered import GROUP_SIZE, SEQ, group_quantiles, sequence_within
+from payscope.operators.ordered import (GROUP_SIZE, SEQ, _counted_values, _in_slices, group_quantiles, join_groups,
+                                        sequence_within, value_ranks)
 
 from compare import assert_same_rows
 
@@ -22,7 +23,7 @@ def _skewed(spark, n=20000):
 
 def test_sequence_matches_window(spark):
     df = _skewed(spark)
-    got = sequence_within(df, ["g"], [F.col("v").asc(), F.col("t").asc()], carry=["t"], num_partitions=9)
+    got = sequence_within(df, ["g"], ["v", "t"], carry=["t"], slice_rows=2000)
     w = Window.partitionBy("g").orderBy("v", "t")
     want = df.select("g", "v", "t", F.lag("t").over(w).alias("prev_t"), F.row_number().over(w).alias(SEQ),
                      F.count(F.lit(1)).over(Window.partitionBy("g")).alias(GROUP_SIZE))
@@ -31,7 +32,36 @@ def test_sequence_matches_window(spark):
 
 def test_group_quantiles_match_percentile(spark):
     df = _skewed(spark)
-    got = group_quantiles(df, ["g"], "v", {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    got = group_quantiles(df, ["g"], "v", {"q1": 0.25, "median": 0.5, "q3": 0.75}, slice_rows=2000)
     want = df.groupBy("g").agg(F.count("v").alias("n"), F.percentile("v", 0.25).alias("q1"),
                                F.percentile("v", 0.5).alias("median"), F.percentile("v", 0.75).alias("q3"))
     assert_same_rows(got, want.toPandas())
+
+
+def test_a_large_group_is_spread_over_tasks(spark):
+    df = _skewed(spark)
+    sizes = (sequence_within(df, ["g"], ["v", "t"], slice_rows=500).repartition(1).count(),
+             _in_slices(df, "v", 500).where("g = 0").groupBy("_slice").count().agg(F.max("count")).first()[0])
+    assert sizes[0] == df.count() and sizes[1] < 1000
+
+
+def test_equal_values_give_few_rows_to_order(spark):
+    # 90% of the rows hold one value.
+    df = spark.range(20000).select(F.lit(1).alias("g"), F.when(F.col("id") % 10 > 0, 5.0).otherwise(F.col("id")).alias("v"))
+    counts, _ = _counted_values(df, ["g"], "v", 500)
+    assert counts.count() == df.select("v").distinct().count()
+    want = df.agg(F.percentile("v", 0.05), F.percentile("v", 0.97)).first()
+    assert tuple(group_quantiles(df, ["g"], "v", {"a": 0.05, "b": 0.97}, slice_rows=500).select("a", "b").first()) == tuple(want)
+
+
+def test_ranks_count_larger_values(spark):
+    df = spark.createDataFrame([(3.0,), (1.0,), (3.0,), (None,), (2.0,)], "v double")
+    assert {tuple(r) for r in value_ranks(df, "v", "r", slice_rows=1).collect()} == {(3.0, 1), (2.0, 3), (1.0, 4)}
+
+
+def test_join_groups_equals_a_join(spark):
+    df = _skewed(spark)
+    groups = df.where("g is not null and g != 7").groupBy("g").agg(F.max("v").alias("top"))
+    for how in ("inner", "left"):
+        got = join_groups(df, groups, ["g"], how, task_rows=1000)
+        assert_same_rows(got.select("g", "v", "t", "top"), df.join(groups, "g", how).select("g", "v", "t", "top").toPandas())

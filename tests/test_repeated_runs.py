@@ -36,7 +36,7 @@ def test_day_filter_reaches_the_scan(spark, sf0001, capsys):
 
 def test_positions_survive_a_lost_cache(spark):
     rows = spark.range(20_000).select((F.col("id") % 3).alias("g"), F.col("id").alias("v"))
-    out = sequence_within(rows, ["g"], [F.col("v").asc()], num_partitions=6)
+    out = sequence_within(rows, ["g"], ["v"], slice_rows=1000)
     spark.catalog.clearCache()
     both = out.unionByName(out).coalesce(1)
     assert both.where(F.col(SEQ) != F.floor(F.col("v") / 3) + 1).count() == 0
