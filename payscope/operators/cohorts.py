@@ -49,7 +49,7 @@ def company_flags(companies: DataFrame) -> DataFrame:
 def dormant_reactivation(tx: DataFrame, companies: DataFrame, idle_days: int = 30) -> DataFrame:
     """Payments that end a buyer's idle period of at least ``idle_days`` x 24 hours.
 
-    The previous payment comes from a skew-safe ordered scan per buyer; party
+    The previous payment comes from ``sequence_within`` per buyer; party
     flags are the maxima over each company's rows, null when unregistered.
     """
     rows = tx.where(F.col("buyer_id").isNotNull()).select(

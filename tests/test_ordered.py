@@ -1,4 +1,4 @@
-"""The skew-safe ordered scan equals window functions, with one group holding most rows."""
+"""Ordered operators equal window functions, with one group holding most rows."""
 
 from __future__ import annotations
 
