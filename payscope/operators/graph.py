@@ -157,44 +157,48 @@ def degree_centrality(edges: DataFrame, k: int = 5) -> DataFrame:
             .orderBy(F.col("degree_centrality").desc(), "id").limit(k))
 
 
-def eigenvector_centrality(edges: DataFrame, max_iter: int = 2000, tol: float = 1e-10,
-                           warmup: int = 8) -> DataFrame:
+def eigenvector_centrality(edges: DataFrame, max_rounds: int = 500, tol: float = 1e-7, steps: int = 4) -> DataFrame:
     """Principal eigenvector of the adjacency matrix A of a connected graph, unit L2 norm.
 
-    Power iteration on A + cI, which has the same eigenvectors. The first
-    ``warmup`` steps use c = 1 (this already avoids the oscillation of
-    bipartite graphs such as stars); then c is set to half the Rayleigh
-    estimate of the top eigenvalue, which keeps every other eigenvalue of
-    A + cI at most about two thirds of the top one even on star-like graphs,
-    so convergence stays fast. Every step is one join and one grouped sum
-    over the edges, and its result is checkpointed, so the plan does not grow
-    with the step count and a lost executor only repeats one step. The loop
-    stops when the L1 change of the normalised vector is below ``n * tol``.
-    Returns ``id`` and ``eigenvector_centrality`` for every vertex.
+    Power iteration on A + cI, which has the same eigenvectors; c stands as a
+    loop at every vertex, so one step is one join and one grouped sum. The
+    first rounds use c = 1, which already keeps bipartite graphs such as stars
+    from oscillating; then c is half the estimated top eigenvalue, which holds
+    the negative eigenvalues at a third of the top one. A round takes
+    ``steps`` steps in one job and checkpoints the vector, so plans stay
+    shallow and a lost executor repeats one round.
+
+    The error shrinks by a steady factor q per round, so after a change d it
+    is at most about d * q / (1 - q). The loop stops when that is below
+    ``tol`` times the largest score. Returns ``id`` and
+    ``eigenvector_centrality`` for every vertex.
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
-    adj = _both_ways(edges).checkpoint()
-    nodes = adj.select(F.col("u").alias("id")).distinct()
+    nodes = vertices(edges).checkpoint()
+    adj = _both_ways(edges).unionByName(nodes.select(F.col("id").alias("u"), F.col("id").alias("v"))).checkpoint()
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "id bigint, eigenvector_centrality double")
-    x = nodes.withColumn("x", F.lit(1.0 / math.sqrt(n)))
-    shift = 1.0
-    for step in range(1, max_iter + 1):
-        ax = (adj.join(x.select(F.col("id").alias("v"), "x"), "v")
-              .groupBy(F.col("u").alias("id")).agg(F.sum("x").alias("ax")))
-        t = x.join(ax, "id", "left").select("id", "x", F.coalesce("ax", F.lit(0.0)).alias("ax")).checkpoint()
-        y = F.col("ax") + F.lit(shift) * F.col("x")
-        rayleigh, norm_sq = t.agg(F.sum(F.col("x") * F.col("ax")), F.sum(y * y)).first()
-        new_x = y / F.lit(math.sqrt(norm_sq))
-        change = t.agg(F.sum(F.abs(new_x - F.col("x")))).first()[0]
-        x = t.select("id", new_x.alias("x"))
-        if change < n * tol:
+    x, shift, before = nodes.withColumn("x", F.lit(1.0 / math.sqrt(n))), 1.0, math.inf
+    for round_ in range(max_rounds):
+        y = x
+        for _ in range(steps):
+            weight = F.when(F.col("u") == F.col("v"), F.lit(shift)).otherwise(F.lit(1.0))
+            y = (adj.join(y.select(F.col("id").alias("v"), "x"), "v")
+                 .groupBy(F.col("u").alias("id")).agg(F.sum(F.col("x") * weight).alias("x")))
+        t = y.withColumnRenamed("x", "y").join(x, "id").checkpoint()
+        norm = math.sqrt(t.agg(F.sum(F.col("y") * F.col("y"))).first()[0])
+        new = F.col("y") / F.lit(norm)
+        change, top = t.agg(F.max(F.abs(new - F.col("x"))), F.max(new)).first()
+        x = t.select("id", new.alias("x"))
+        q = change / before if before < math.inf else 1.0
+        if change <= 1e-14 * top or (q < 1 and change * q / (1 - q) < tol * top):
             return x.select("id", F.col("x").alias("eigenvector_centrality"))
-        if step == warmup:
-            shift = max(1.0, rayleigh / 2.0)
-    raise RuntimeError(f"eigenvector centrality did not converge in {max_iter} steps")
+        before = change
+        if round_ == 1:
+            shift, before = max(1.0, (norm ** (1 / steps) - shift) / 2), math.inf
+    raise RuntimeError(f"eigenvector centrality did not converge in {max_rounds} rounds")
 
 
 def top_scores(scores: DataFrame, column: str, k: int = 5) -> DataFrame:
