@@ -31,13 +31,13 @@ def write_wavelet(out: BinaryIO, ids: np.ndarray, starts: Sequence[int], docs: S
     n, pack = len(ids), zstandard.ZstdCompressor(level=1)
     width = int(ids.max()).bit_length() if n else 0
     planes, blocks = [], []
-    seq = ids
+    seq = ids.astype(np.uint16 if width <= 16 else np.uint32)
     for k in reversed(range(width)):
-        bits = (seq >> k) & 1 == 1
+        bits = (seq & (1 << k)).astype(bool)
         packed = np.packbits(bits)
         step = BLOCK_BITS // 8
         parts = [pack.compress(packed[i:i + step].tobytes()) for i in range(0, len(packed), step)]
-        ones = np.add.reduceat(bits, np.arange(0, n, BLOCK_BITS), dtype=np.int64)
+        ones = np.add.reduceat(np.bitwise_count(packed), np.arange(0, len(packed), step), dtype=np.int64)
         planes.append({"zeros": n - int(ones.sum()), "sizes": [len(p) for p in parts],
                        "ones": [0, *np.cumsum(ones)[:-1].tolist()]})
         blocks += parts
@@ -132,11 +132,12 @@ class WaveletShard:
 
     def tokens(self) -> np.ndarray:
         """All ids, rebuilt plane by plane from the last."""
-        seq = np.zeros(self.n, np.uint32)
+        kind = np.uint16 if len(self.planes) <= 16 else np.uint32
+        seq = np.zeros(self.n, kind)
         for k in reversed(range(len(self.planes))):
-            bits = np.concatenate([self._read_block(k, b) for b in range(len(self.planes[k]["sizes"]))]) == 1
-            zeros, out = self.planes[k]["zeros"], np.empty(self.n, np.uint32)
+            bits = np.concatenate([self._read_block(k, b) for b in range(len(self.planes[k]["sizes"]))]).view(bool)
+            zeros, out = self.planes[k]["zeros"], np.empty(self.n, kind)
             out[~bits] = seq[:zeros]
-            out[bits] = seq[zeros:] | np.uint32(1 << (len(self.planes) - 1 - k))
+            out[bits] = seq[zeros:] | kind(1 << (len(self.planes) - 1 - k))
             seq = out
-        return seq
+        return seq.astype(np.uint32)
