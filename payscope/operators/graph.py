@@ -169,7 +169,7 @@ def eigenvector_centrality(edges: DataFrame, max_rounds: int = 500, tol: float =
     shallow and a lost executor repeats one round.
 
     The error shrinks by a steady factor q per round, so after a change d it
-    is at most about d * q / (1 - q). The loop stops when that is below
+    is about d * q / (1 - q), more where a slow part shows late. The loop stops when that is below
     ``tol`` times the largest score. Returns ``id`` and
     ``eigenvector_centrality`` for every vertex.
     """
