@@ -32,12 +32,14 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = near_duplicates(docs)
-    keeper = free_name(docs, "keeper")
-    keepers = groups.where(F.col("doc_id").eqNullSafe(F.col("component"))).select(F.col("doc_id").alias(keeper))
-    keepers = stored(keepers, new_folder(spark, "keepers"))
-    return docs.join(keepers, F.col("doc_id").eqNullSafe(F.col(keeper)), "left_semi")
+    """Keep one row of each group of near copies: one with the smallest id, or without id if none has one."""
+    folder = new_folder(spark, "near-copies")
+    row, rank = free_name(docs, "row"), free_name(docs, "rank")
+    # Ids may repeat or be null, so rows go by a number, which is stored because it may differ when computed again.
+    docs = stored(docs.withColumn(row, F.monotonically_increasing_id()), f"{folder}/numbered")
+    ranked = docs.select("text", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", row).alias(rank))
+    keepers = near_duplicates(ranked, key=rank).where(F.col(rank) == F.col("component")).select(f"{rank}.{row}")
+    return docs.join(stored(keepers, f"{folder}/keepers"), row, "left_semi").drop(row)
 
 
 def remove_leaked(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -26,3 +26,13 @@ def test_stages_remove_what_they_should(spark):
     assert set(out) == {*range(40), 52, *range(60, 66)}
     assert [i for i in range(60, 66) if shared in out[i]["text"]] == [65]
     assert out[1]["n_hit"] == "clash" and out[60]["n_chars"] == len(out[60]["text"]) and len(out[1]["piece_ids"]) > 10
+
+
+def test_one_row_stays_of_repeated_rows_and_null_ids(spark):
+    one, two, three = (" ".join(f"{w}{i}" for i in range(30)) for w in ("red", "green", "blue"))
+    rows = [(7, one), (7, one), (7, one), (None, one), (9, two), (None, two), (None, three), (None, three), (8, None), (8, None)]
+    docs = spark.createDataFrame([(i, t, "clash") for i, t in rows], "doc_id long, text string, row string").repartition(3)
+    out = corpus_pipeline.remove_near_duplicates(spark, docs, "")
+    assert out.columns == docs.columns
+    assert sorted(map(str, out.select("doc_id", "text").collect())) == sorted(
+        f"Row(doc_id={i}, text={t!r})" for i, t in [(7, one), (9, two), (None, three), (8, None)])
