@@ -8,12 +8,13 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from payscope.functions.columns import NO_PROMOTION
 from payscope.operators.cleaning import clean_companies, clean_transactions, fill_defaults
 from payscope.session import output_dir
 from payscope.sources.keyed_store import latest_per_key
-from payscope.sources.tables import COMPANIES, PAYMENTS, read_table, write_table
+from payscope.sources.tables import COMPANIES, PAYMENTS, read_table, table_path, write_table
 
 
 def job_table_path(spark: SparkSession, data_dir: str, table: str) -> str:
@@ -27,12 +28,14 @@ def job_table_path(spark: SparkSession, data_dir: str, table: str) -> str:
     return f"{output_dir(spark)}/{base}-{digest}/{table}"
 
 
-_NEWEST: dict[tuple[str, str], tuple[str, list[str]]] = {}
+_NEWEST: dict[tuple[str, str], tuple[str, list[tuple]]] = {}
 
 
-def _inputs(spark: SparkSession, data_dir: str) -> list[str]:
-    """The payment files of ``data_dir``; new files make stored results outdated."""
-    return sorted(read_table(spark, data_dir, PAYMENTS).inputFiles())
+def _inputs(spark: SparkSession, data_dir: str) -> list[tuple]:
+    """Path, size and time of change of the payment files of ``data_dir``; new or replaced files make stored results outdated."""
+    # Only the columns named are read, so no file is opened.
+    files = spark.read.format("binaryFile").load(table_path(data_dir, PAYMENTS))
+    return sorted(map(tuple, files.select("path", "length", F.unix_micros("modificationTime")).collect()))
 
 
 def write_job_table(spark: SparkSession, data_dir: str, table: str, df: DataFrame) -> DataFrame:
@@ -44,8 +47,9 @@ def write_job_table(spark: SparkSession, data_dir: str, table: str, df: DataFram
     """
     path = job_table_path(spark, data_dir, table)
     run = f"{path}/run-{uuid.uuid4().hex}"
+    inputs = _inputs(spark, data_dir)  # before the write, so files replaced meanwhile count as new
     stored = write_table(df, run)
-    _NEWEST[spark.sparkContext.applicationId, path] = run, _inputs(spark, data_dir)
+    _NEWEST[spark.sparkContext.applicationId, path] = run, inputs
     return stored
 
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -28,6 +30,16 @@ def test_views_stay_readable(spark, sf0001):
     assert spark.table("suspicious_pairs").count() == before
 
 
+def test_reports_see_a_replaced_file(spark, scratch_dir):
+    path = os.path.join(scratch_dir, f"{PAYMENTS}.parquet")
+    day = datetime(2023, 1, 1)
+    for n in (2, 2, 5):
+        rows = [(f"p{i}", 1, 2, 5.0, "card", "bank", day, day, None) for i in range(n)]
+        pq.write_table(spark.createDataFrame(rows, SCHEMAS[PAYMENTS]).toArrow(), path)
+        first, again = (features.stored_frequency_metrics(spark, scratch_dir) for _ in range(2))
+        assert first.count() == n and first.inputFiles() == again.inputFiles()
+
+
 def test_day_filter_reaches_the_scan(spark, sf0001, capsys):
     analytics.day_drilldown(spark, sf0001).explain("formatted")
     pushed = [x for x in capsys.readouterr().out.splitlines() if "PushedFilters" in x]
