@@ -63,9 +63,11 @@ def maximal_segments(hits: Sequence[tuple[int, float]], drift: float) -> list[tu
 
     Keeps candidate segments with the running total before and after each. A
     new positive hit is merged with the nearest earlier candidate that started
-    lower, as long as that one also ended lower (Ruzzo and Tompa, 1999).
+    lower, as long as that one also ended lower (Ruzzo and Tompa, 1999). Each
+    candidate knows its nearest earlier one that started lower (-1: none), so
+    the search passes over each candidate once and the time is linear.
     """
-    kept: list[tuple[int, int, float, float]] = []
+    kept: list[tuple[int, int, float, float, int]] = []
     gained = 0.0
     for at, score in hits:
         left = gained - drift * at
@@ -73,16 +75,17 @@ def maximal_segments(hits: Sequence[tuple[int, float]], drift: float) -> list[tu
         if score <= 0:
             continue
         start, right = at, left + score
+        j = len(kept) - 1
         while True:
-            j = len(kept) - 1
             while j >= 0 and kept[j][2] >= left:
-                j -= 1
+                j = kept[j][4]
             if j < 0 or kept[j][3] >= right:
                 break
-            start, left = kept[j][0], kept[j][2]
+            start, _, left, _, lower = kept[j]
             del kept[j:]
-        kept.append((start, at + 1, left, right))
-    return [(a, b, right - left) for a, b, left, right in kept]
+            j = lower
+        kept.append((start, at + 1, left, right, j))
+    return [(a, b, right - left) for a, b, left, right, _ in kept]
 
 
 def _words_by_text(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -57,6 +58,13 @@ def test_segments_equal_their_definition():
         assert [(a, b) for a, b, _ in maximal_segments(hits, 1.0)] == brute_segments(scores)
 
 
+def test_segments_of_a_long_falling_total_take_linear_time():
+    hits = [(10 * i, 1.5) for i in range(20_000)]
+    start = time.process_time()
+    assert [a for a, _, _ in maximal_segments(hits, 1.0)] == [a for a, _ in hits]
+    assert time.process_time() - start < 1
+
+
 def labelled_texts(n: int):
     """Made-up documents: the bad ones hold a word that marks them, or are full of signs."""
     rng = random.Random(1)
