@@ -30,7 +30,8 @@ _SLOT_OF: dict[str, int] = {}
 def slots_of(text: str | None) -> np.ndarray:
     """The text's words and runs of other signs, each as the number of its slot.
 
-    All words have a place in ``SLOTS`` slots, whatever the corpus; rare words share theirs.
+    All words have a place in ``SLOTS`` slots, whatever the corpus. With far more words than slots nearly all share
+    theirs, and only the most frequent ones make up most of it.
     """
     tokens = TOKENS.findall(text or "")
     if len(_SLOT_OF) > 1_000_000:
