@@ -46,7 +46,8 @@ def drop_shared_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     gone, doc, parts, kept = (free_name(docs, n) for n in ("drop", "doc", "lines", "kept_lines"))
     dropped = dropped.select(F.col("doc").alias(doc), F.col("drop").alias(gone))
-    out = docs.join(dropped, key_col.eqNullSafe(F.col(doc)), "left").drop(doc)
+    # The hint keeps the plan the same at every size: a table of documents is too large to broadcast anyway.
+    out = docs.join(dropped.hint("merge"), key_col.eqNullSafe(F.col(doc)), "left").drop(doc)
     out = out.withColumn(parts, F.split(body, "\n"))
     stays = F.filter(F.col(parts), lambda line: ~((F.length(line_key(line)) >= min_chars)
                                                   & F.array_contains(F.col(gone), F.xxhash64(line_key(line)))))
