@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from payscope.session import share_package
 
 ROWS_AT_ONCE = 500
+BYTES_AT_ONCE = 4_000_000
 
 
 def quoted(name: str) -> str:
@@ -34,6 +37,20 @@ def map_batches(df: DataFrame, run: Callable, schema: T.StructType | str) -> Dat
     return df.mapInArrow(run, schema)
 
 
+def slices(batch: pa.RecordBatch, texts: Sequence[int]) -> Iterator[pa.RecordBatch]:
+    """Parts of at most ``ROWS_AT_ONCE`` rows whose ``texts`` columns hold about ``BYTES_AT_ONCE`` bytes, or one longer row."""
+    sizes = np.zeros(batch.num_rows, np.int64)
+    for i in texts:
+        if pa.types.is_string(batch.column(i).type) or pa.types.is_large_string(batch.column(i).type):
+            sizes += pc.fill_null(pc.binary_length(batch.column(i)), 0).to_numpy(zero_copy_only=False)
+    ends, start = np.cumsum(sizes), 0
+    while start < batch.num_rows:
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, min(start + ROWS_AT_ONCE, int(np.searchsorted(ends, before + BYTES_AT_ONCE, "right"))))
+        yield batch.slice(start, stop - start)
+        start = stop
+
+
 def append_columns(df: DataFrame, new: Sequence[tuple[str, T.DataType]], make: Callable[[], Callable],
                    inputs: Sequence[str], carry: Sequence[str] | None = None) -> DataFrame:
     """``df`` with the columns ``new``, computed from the columns ``inputs``.
@@ -41,8 +58,7 @@ def append_columns(df: DataFrame, new: Sequence[tuple[str, T.DataType]], make: C
     ``make`` runs once per task and returns a function that takes one list per
     input column and returns one list or Arrow array per new column. ``carry``
     names the columns to keep (default: all). A new column replaces one of the
-    same name. Rows pass in slices of ``ROWS_AT_ONCE``, so a task holds few
-    texts at a time.
+    same name. Rows pass in small ``slices``, so a task holds few texts at a time.
     """
     made = {name.lower() for name, _ in new}
     kept = [f for f in df.schema.fields
@@ -59,8 +75,7 @@ def append_columns(df: DataFrame, new: Sequence[tuple[str, T.DataType]], make: C
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
         for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(start, ROWS_AT_ONCE)
+            for part in slices(batch, read):
                 values = compute(*[part.column(i).to_pylist() for i in read])
                 arrays = [v if isinstance(v, pa.Array) else pa.array(v, t) for v, t in zip(values, types)]
                 yield pa.RecordBatch.from_arrays([part.column(i) for i in range(n_kept)] + arrays, names=names)

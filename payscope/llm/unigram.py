@@ -21,6 +21,7 @@ SPACE = "▁"
 # SentencePiece scores a character outside the vocabulary this far below the worst piece.
 UNKNOWN_PENALTY = 10.0
 MOST_WORDS = 500_000
+WORDS_AT_ONCE = 2_000
 
 
 @dataclass
@@ -134,8 +135,9 @@ class Unigram:
         if len(self.known) + len(new) > MOST_WORDS:
             self.known.clear()
             new = {w for words in split for w in words}
-        if new:
-            self.learn(list(new))
+        new = list(new)
+        for i in range(0, len(new), WORDS_AT_ONCE):
+            self.learn(new[i:i + WORDS_AT_ONCE])
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
 
     def decode(self, ids: np.ndarray) -> str:
