@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from payscope.llm.columns import free_name
 from payscope.llm.decontaminate import find_benchmark_passages
-from payscope.llm.line_dedup import drop_shared_lines
+from payscope.llm.line_dedup import MARGINS, drop_shared_lines
 from payscope.llm.queries import table, tokenizer_file
 from payscope.llm.simhash import near_duplicates
 from payscope.llm.storage import new_folder, stored
@@ -26,7 +26,7 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Take lines that many documents share out of all but one; documents left without text go."""
     counts = free_name(docs, "lines_before"), free_name(docs, "lines_dropped")
     out = drop_shared_lines(docs, n_lines=counts[0], n_dropped=counts[1])
-    out = out.where((F.col(counts[1]) == 0) | (F.trim("text") != ""))
+    out = out.where((F.col(counts[1]) == 0) | (F.btrim("text", F.lit(MARGINS)) != ""))
     changed = F.when(F.col(counts[1]) > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
     return out.withColumn("n_chars", changed).select(docs.columns)
 
@@ -39,7 +39,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
     docs = stored(docs.withColumn(row, F.monotonically_increasing_id()), f"{folder}/numbered")
     ranked = docs.select("text", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", row).alias(rank))
     keepers = near_duplicates(ranked, key=rank).where(F.col(rank) == F.col("component")).select(f"{rank}.{row}")
-    return docs.join(stored(keepers, f"{folder}/keepers"), row, "left_semi").drop(row)
+    return docs.join(stored(keepers, f"{folder}/keepers").hint("merge"), row, "left_semi").drop(row)
 
 
 def remove_leaked(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
