@@ -7,4 +7,4 @@ tables in ``payscope.plans`` and Structured Streaming jobs in
 ``payscope.streaming``.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.3.0"

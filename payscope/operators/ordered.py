@@ -169,3 +169,39 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: st
     copies = (groups.join(F.broadcast(large), keys, "left")
               .withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_parts"))
     return dealt.join(copies, [*keys, "_part"], how).drop("_part")
+
+
+def recent_counts(df: DataFrame, group_cols: Sequence[str], time: str, span: int, recent: str = "recent",
+                  earlier: str | None = None, first: str | None = None) -> DataFrame:
+    """Add ``recent``: the group's rows later than ``time`` - ``span`` microseconds and no later than ``time``.
+
+    ``earlier`` may name a column for the group's rows at or before that span,
+    and ``first`` one for the group's earliest time. Null keys form groups of
+    their own. Time is cut into slices as long as the span, so a row counts in
+    its own slice from its time on, and in the next one until the span is
+    over. A group of any size spreads over its slices, and the counts are
+    running sums, which cost the same however many rows a span holds.
+    """
+    at = micros_between(epoch_start(), time)
+    own = F.floor(at / F.lit(span)).cast("long")
+    events = F.array(F.struct(F.lit(0).alias("over"), own.alias("slice"), at.alias("at")),
+                     F.struct(F.lit(1).alias("over"), (own + 1).alias("slice"), (at + span).alias("at")))
+    rows = df.withColumn("_event", F.explode(events)).select(
+        *df.columns, F.struct(*group_cols).alias(_KEY), F.col("_event.slice").alias(_SLICE),
+        F.col("_event.over").alias("_over"), F.col("_event.at").alias("_at"))
+    in_slice = Window.partitionBy(_KEY, _SLICE)
+    so_far = in_slice.orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumns({"_ended": F.sum("_over").over(so_far), "_begun": F.sum(1 - F.col("_over")).over(so_far),
+                             "_carried": F.sum("_over").over(in_slice)}).where(F.col("_over") == 0)
+    out = {recent: F.col("_begun") + F.col("_carried") - F.col("_ended")}
+    if earlier or first:
+        # One row per group and slice: as many as spans fit into the time that the table covers.
+        by_slice = Window.partitionBy(_KEY).orderBy(_SLICE).rangeBetween(Window.unboundedPreceding, -2)
+        slices = (df.select(F.struct(*group_cols).alias(_KEY), own.alias(_SLICE), time).groupBy(_KEY, _SLICE)
+                  .agg(F.count(F.lit(1)).alias("_rows"), F.min(time).alias("_first"))
+                  .select(_KEY, _SLICE, F.coalesce(F.sum("_rows").over(by_slice), F.lit(0)).alias("_before"),
+                          F.min("_first").over(Window.partitionBy(_KEY)).alias("_first")))
+        rows = rows.join(slices, [_KEY, _SLICE])
+        out |= {earlier: F.col("_before") + F.col("_ended")} if earlier else {}
+        out |= {first: F.col("_first")} if first else {}
+    return rows.select(*df.columns, *[c.alias(name) for name, c in out.items()])

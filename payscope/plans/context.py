@@ -5,14 +5,16 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payscope import __version__
 from payscope.functions.columns import NO_PROMOTION
 from payscope.operators.cleaning import clean_companies, clean_transactions, fill_defaults
 from payscope.session import output_dir
+from payscope.sources import published
 from payscope.sources.keyed_store import latest_per_key
 from payscope.sources.tables import COMPANIES, PAYMENTS, read_table, table_path, write_table
 
@@ -28,35 +30,43 @@ def job_table_path(spark: SparkSession, data_dir: str, table: str) -> str:
     return f"{output_dir(spark)}/{base}-{digest}/{table}"
 
 
-_NEWEST: dict[tuple[str, str], tuple[str, list[tuple]]] = {}
+def input_state(spark: SparkSession, data_dir: str, inputs: Sequence[str]) -> str:
+    """A digest of the paths, sizes and times of change of the files of the tables ``inputs``.
 
-
-def _inputs(spark: SparkSession, data_dir: str) -> list[tuple]:
-    """Path, size and time of change of the payment files of ``data_dir``; new or replaced files make stored results outdated."""
-    # Only the columns named are read, so no file is opened.
-    files = spark.read.format("binaryFile").load(table_path(data_dir, PAYMENTS))
-    return sorted(map(tuple, files.select("path", "length", F.unix_micros("modificationTime")).collect()))
+    New or replaced files change it, and so does a new version of this package,
+    whose tables may be defined in another way.
+    """
+    parts = [__version__]
+    for name in inputs:
+        # Only the columns named are read, so no file is opened.
+        found = spark.read.format("binaryFile").load(table_path(spark, data_dir, name))
+        file = F.xxhash64("path", "length", F.unix_micros("modificationTime")).cast("decimal(38,0)")
+        parts.append((name, *map(str, found.agg(F.count(F.lit(1)), F.sum(file)).first())))
+    return hashlib.sha1(repr(parts).encode()).hexdigest()[:16]
 
 
-def write_job_table(spark: SparkSession, data_dir: str, table: str, df: DataFrame) -> DataFrame:
-    """Write the job table to a folder of its own and return a reader of the stored rows.
+def write_job_table(spark: SparkSession, data_dir: str, table: str, df: DataFrame, inputs: Sequence[str] = ()) -> DataFrame:
+    """Write a new version of the job table, publish it in place of the earlier one and return a reader of its rows.
 
-    Every run writes a new folder, so jobs may run side by side, and results
-    and views of earlier runs stay readable. The newest complete run is the
-    one that ``stored_job_table`` finds.
+    Jobs may run side by side, and results and views of earlier runs stay
+    readable. ``inputs`` names the tables that ``df`` is made from, where later
+    jobs may use the stored table as long as these are unchanged.
     """
-    path = job_table_path(spark, data_dir, table)
-    run = f"{path}/run-{uuid.uuid4().hex}"
-    inputs = _inputs(spark, data_dir)  # before the write, so files replaced meanwhile count as new
-    stored = write_table(df, run)
-    _NEWEST[spark.sparkContext.applicationId, path] = run, inputs
+    version = published.new_version(job_table_path(spark, data_dir, table))
+    state = input_state(spark, data_dir, inputs)  # before the write, so files replaced meanwhile count as new
+    stored = write_table(df, version)
+    published.publish(spark, version, state)
     return stored
 
 
-def stored_job_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame | None:
-    """The newest run of a job table that this application wrote from the files there are now, if any."""
-    found = _NEWEST.get((spark.sparkContext.applicationId, job_table_path(spark, data_dir, table)))
-    return spark.read.parquet(found[0]) if found and found[1] == _inputs(spark, data_dir) else None
+def stored_job_table(spark: SparkSession, data_dir: str, table: str, inputs: Sequence[str] | None = None) -> DataFrame | None:
+    """The newest published version of a job table, from this or an earlier application.
+
+    With ``inputs`` only one that was made from the files these tables have now.
+    """
+    state = None if inputs is None else input_state(spark, data_dir, inputs)
+    found = published.newest(spark, job_table_path(spark, data_dir, table), state)
+    return spark.read.parquet(found) if found else None
 
 
 def payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +80,12 @@ def current_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_per_key(rows, ["dpt_id"], ["transaction_updated_datetime"])
 
 
+def stored_current_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current payments as a stored table, which jobs over the same payment files share."""
+    found = stored_job_table(spark, data_dir, "current_payments", [PAYMENTS])
+    return write_job_table(spark, data_dir, "current_payments", current_payments(spark, data_dir), [PAYMENTS]) if found is None else found
+
+
 def companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned companies of ``data_dir``."""
     return clean_companies(read_table(spark, data_dir, COMPANIES))

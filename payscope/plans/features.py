@@ -52,12 +52,12 @@ def company_type_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_frequency_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the per-payment gap and burst metrics table; returns the stored rows."""
     metrics = features.transaction_frequency_metrics(payments(spark, data_dir))
-    return write_job_table(spark, data_dir, "transaction_frequency_metrics", metrics)
+    return write_job_table(spark, data_dir, "transaction_frequency_metrics", metrics, [PAYMENTS])
 
 
 def stored_frequency_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics table that reports share: the newest stored one, or a new one where there is none."""
-    found = stored_job_table(spark, data_dir, "transaction_frequency_metrics")
+    found = stored_job_table(spark, data_dir, "transaction_frequency_metrics", [PAYMENTS])
     return transaction_frequency_metrics(spark, data_dir) if found is None else found
 
 
@@ -99,7 +99,7 @@ def build_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     counts = None
     for name, df in built.items():
-        stored = write_job_table(spark, data_dir, name, df)
+        stored = write_job_table(spark, data_dir, name, df, [PAYMENTS])
         row = stored.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count")
         counts = row if counts is None else counts.unionByName(row)

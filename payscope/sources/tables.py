@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from payscope.session import checkpoint_dir
+from payscope.sources import files
+
 PAYMENTS = "payment_transactions"
 COMPANIES = "companies"
 PROMOTIONS = "promotions"
@@ -83,17 +87,15 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 CSV_NULL = "\\N"
 
 
-def table_path(data_dir: str, name: str) -> str:
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Location of table ``name`` inside ``data_dir`` (one Parquet file or folder per table)."""
     plain = os.path.join(data_dir, name)
-    if os.path.exists(plain + ".parquet"):
-        return plain + ".parquet"
-    return plain
+    return f"{plain}.parquet" if files.exists(spark, f"{plain}.parquet") else plain
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a Parquet table with its declared schema, so only needed columns are scanned."""
-    df = spark.read.parquet(table_path(data_dir, name))
+    df = spark.read.parquet(table_path(spark, data_dir, name))
     schema = SCHEMAS.get(name)
     if schema is None:
         return df
@@ -141,6 +143,18 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
+def step_table(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a new folder beside the cluster's checkpoints and read it back.
+
+    For loops: like a checkpoint it cuts the plan, and Spark also learns the
+    true size, where a checkpoint keeps the estimate, which joins multiply in
+    every round.
+    """
+    folder = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/step-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
     """Expose DataFrames to SQL under the given names."""
     for name, df in tables.items():

@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from payscope.functions.columns import NO_PROMOTION, whole_days_between
+from payscope.operators import alerts
 from payscope.operators.cleaning import fill_defaults
+from payscope.operators.ordered import join_groups
 from payscope.operators.promotions import promo_rows
 from payscope.operators.rules import flagged_user_transactions, hour_range_label
-from payscope.sources import exports, keyed_store
+from payscope.sources import exports, files, keyed_store
 from payscope.sources.tables import SCHEMAS
 
 ROW_KEY = ["dpt_id", "transaction_updated_datetime"]
@@ -33,7 +35,7 @@ def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int
     reader = spark.readStream.schema(stored)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if os.path.isfile(path):
+    if files.is_file(spark, path):
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
     df = reader.parquet(path)
@@ -139,13 +141,54 @@ def flagged_alerts(stream: DataFrame, companies: DataFrame, sink_path: str, chec
     ``companies`` is a static table joined to every micro-batch; the file
     sink's commit log keeps a restart from repeating alerts.
     """
-    alerts = flagged_user_transactions(distinct_payments(stream), companies)
-    writer = (alerts.writeStream.outputMode("append").format("parquet")
+    flagged = flagged_user_transactions(distinct_payments(stream), companies)
+    writer = (flagged.writeStream.outputMode("append").format("parquet")
               .option("checkpointLocation", checkpoint).option("path", sink_path))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+VELOCITY_PAYMENTS_SCHEMA = (
+    "dpt_id string, buyer_id long, transaction_created_datetime timestamp_ntz, transaction_updated_datetime timestamp_ntz")
+VELOCITY_ALERTS_SCHEMA = (
+    "dpt_id string, buyer_id long, transaction_created_datetime timestamp_ntz, payments_last_hour long, usual_hourly_rate double")
+
+
+def velocity_alerts(stream: DataFrame, store: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep every buyer's velocity alerts true while payments arrive late, repeat or are corrected.
+
+    A batch first goes into the keyed store of current payments. Buyers it
+    touches, and buyers that stood on the payments it corrects, get their
+    alerts computed anew from the store, which takes back alerts that are no
+    longer true. All results of a batch lie under its number, so a batch that
+    runs again after a stop replaces them. A batch reads four columns of the
+    stored payments, so rare large batches cost less than many small ones.
+    """
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark, payments = batch.sparkSession, f"{store}/payments"
+        rows = batch.select("dpt_id", "buyer_id", "transaction_created_datetime", "transaction_updated_datetime")
+        keyed_store.apply_batch(rows, payments, ["dpt_id"], ["transaction_updated_datetime"], batch_id)
+        versions = spark.read.schema(f"{VELOCITY_PAYMENTS_SCHEMA}, {keyed_store.BATCH} long").parquet(payments)
+        arrived = versions.where(F.col(keyed_store.BATCH) == batch_id).select("dpt_id").distinct()
+        touched = versions.join(arrived, "dpt_id", "left_semi").where(F.col("buyer_id").isNotNull()).select("buyer_id").distinct()
+        keyed_store.apply_batch(touched, f"{store}/touched", ["buyer_id"], [keyed_store.BATCH], batch_id)
+        touched = spark.read.schema(f"buyer_id long, {keyed_store.BATCH} long").parquet(f"{store}/touched")
+        touched = touched.where(F.col(keyed_store.BATCH) == batch_id).select("buyer_id")
+        current = keyed_store.read_current(spark, payments, ["dpt_id"], ["transaction_updated_datetime"], VELOCITY_PAYMENTS_SCHEMA)
+        found = alerts.velocity_alerts(current.join(touched, "buyer_id", "left_semi"))
+        found.write.mode("overwrite").parquet(f"{store}/alerts/{keyed_store.BATCH}={batch_id}")
+
+    return _run(stream, checkpoint, sink, available_now, mode="append")
+
+
+def current_velocity_alerts(spark: SparkSession, store: str) -> DataFrame:
+    """The alerts that hold now: those of the newest batch that touched their buyer."""
+    newest = (spark.read.schema(f"buyer_id long, {keyed_store.BATCH} long").parquet(f"{store}/touched")
+              .groupBy("buyer_id").agg(F.max(keyed_store.BATCH).alias(keyed_store.BATCH)))
+    found = spark.read.schema(f"{VELOCITY_ALERTS_SCHEMA}, {keyed_store.BATCH} long").parquet(f"{store}/alerts")
+    return join_groups(found, newest, ["buyer_id", keyed_store.BATCH]).drop(keyed_store.BATCH)
+
+
 def export_ingest(lines: DataFrame, valid_path: str, quarantine_path: str, checkpoint: str,
                   available_now: bool = True) -> list[StreamingQuery]:
     """Parse arriving export lines; valid rows and quarantined lines go to two file sinks.
