@@ -29,9 +29,9 @@ def _with_rare_grams(words: DataFrame) -> DataFrame:
     places = F.sequence(F.lit(1), F.length("word") - 1)
     grams = words.select("word", F.explode(F.transform(places, lambda p: F.struct(
         F.substring(F.col("word"), p, F.lit(2)).alias("gram"), p.alias("p")))).alias("g")).select("word", "g.gram", "g.p")
-    # An alphabet has a few thousand bigrams at any size of the corpus, so Spark can broadcast their counts.
+    # Words of ``words_of`` have under 10,000 different bigrams at any size of the corpus.
     counts = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("count"))
-    found = grams.join(counts, "gram").groupBy("word").agg(
+    found = grams.join(F.broadcast(counts), "gram").groupBy("word").agg(
         F.slice(F.array_sort(F.collect_list(F.struct("count", "gram", "p"))), 1, PREFIX).alias("rare"))
     pairs = []
     for i, j in ((0, 1), (0, 2), (1, 2)):
@@ -43,20 +43,23 @@ def _with_rare_grams(words: DataFrame) -> DataFrame:
 def near_words(words: DataFrame) -> DataFrame:
     """All pairs of words (``a``, ``b``), in both orders, one inserted, deleted or replaced character apart.
 
-    ``words`` holds distinct words of at least six characters in ``word``. If
+    ``words`` holds distinct words of at least six letters in ``word``. If
     two words are that near, one's pivots meet the other's rarest bigrams at
     a position and in a length that differ by at most one. The join runs on
-    all three, so a frequent bigram is split by position and length; every
-    pair found is then verified.
+    all three, so a frequent bigram is split by position and length. One edit
+    leaves the first or the last three letters alone, which is cheap to see
+    before a pair is verified.
     """
     grams = _with_rare_grams(words.select("word"))
-    prefixes = grams.select(F.col("word").alias("a"), F.length("word").alias("length"), F.explode("rare").alias("g")).select(
-        "a", "length", "g.gram", "g.p")
+    ends = F.substring("word", 1, 3).alias("head"), F.substring("word", -3, 3).alias("tail")
+    prefixes = grams.select(F.col("word").alias("a"), *ends, F.length("word").alias("length"), F.explode("rare").alias("g")).select(
+        "a", F.col("head").alias("a_head"), F.col("tail").alias("a_tail"), "length", "g.gram", "g.p")
     around = F.array(*[F.lit(i) for i in (-1, 0, 1)])
-    pivots = (grams.select(F.col("word").alias("b"), F.explode("pivots").alias("g"))
-              .select("b", "g.gram", "g.p", F.explode(around).alias("longer")).select("*", F.explode(around).alias("later"))
-              .select("b", (F.length("b") + F.col("longer")).alias("length"), "gram", (F.col("p") + F.col("later")).alias("p")))
-    met = prefixes.join(pivots, ["gram", "p", "length"]).where((F.col("a") != F.col("b")) & (F.levenshtein("a", "b", 1) == 1))
+    pivots = (grams.select(F.col("word").alias("b"), *ends, F.explode("pivots").alias("g"))
+              .select("b", "head", "tail", "g.gram", "g.p", F.explode(around).alias("longer")).select("*", F.explode(around).alias("later"))
+              .select("b", "head", "tail", (F.length("b") + F.col("longer")).alias("length"), "gram", (F.col("p") + F.col("later")).alias("p")))
+    met = prefixes.join(pivots, ["gram", "p", "length"]).where(
+        ((F.col("head") == F.col("a_head")) | (F.col("tail") == F.col("a_tail"))) & (F.levenshtein("a", "b", 1) == 1))
     both = met.select("a", "b").unionByName(met.select(F.col("b").alias("a"), F.col("a").alias("b")))
     return both.distinct()
 
