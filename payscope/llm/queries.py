@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from payscope.llm import warc
 from payscope.llm.decontaminate import find_benchmark_passages
+from payscope.llm.jaccard import similar_documents
 from payscope.llm.line_dedup import drop_shared_lines
 from payscope.llm.quality_model import fit_quality, score_quality
 from payscope.llm.quality_rules import keeps, policy_mask, rule_ledger
@@ -114,3 +115,8 @@ def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     base_failed = F.col("failures").bitwiseAND(F.lit(policy_mask("base"))) != 0
     return ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          base_failed.alias("base_failed"), (~base_failed & keeps("v1")).alias("kept"), "failures")
+
+
+def document_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the group of documents that share nine tenths of their word shingles with each document."""
+    return similar_documents(table(spark, data_dir, "documents")).withColumnsRenamed({"component": "component_id"})
