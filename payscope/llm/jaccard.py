@@ -160,11 +160,11 @@ def similar_sets(left: SignatureTree, right: SignatureTree, pct: int, same: bool
 def _family_links(pct: int):
     """Links between the sets of one block of a family, or between those of two blocks."""
     def run(table: pa.Table) -> pa.Table:
-        blocks: tuple[list, list] = ([], [])
+        blocks: tuple[dict, dict] = ({}, {})  # by number, as repeated rows bring a set several times
         for i, hashes, right in zip(*(table[c].to_pylist() for c in ("id", "hashes", "right"))):
-            blocks[right].append((np.frombuffer(hashes, np.uint64), i))
+            blocks[right][i] = np.frombuffer(hashes, np.uint64)
         # Sets in the order of their smallest hashes, which similar sets mostly share.
-        sides = [sorted(b, key=lambda s: (s[0][:3].tolist(), s[1])) for b in blocks if b]
+        sides = [sorted(((s, i) for i, s in b.items()), key=lambda s: (s[0][:3].tolist(), s[1])) for b in blocks if b]
         bits = 1 << max(8, (4 * max(len(s) for b in sides for s, _ in b)).bit_length())
         trees = [SignatureTree([s for s, _ in b], bits) for b in sides]
         found = similar_sets(trees[0], trees[-1], pct, len(trees) == 1)
@@ -205,27 +205,26 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
                   .select(F.col("low").alias("src"), F.col("set").alias("dst")).distinct(), f"{folder}/near")
     families = stored(connected_components(near), f"{folder}/families")
 
-    # The shingles of sets in families, made again from one text of each.
-    chosen = marks.where(F.col("set").isNotNull()).groupBy("set").agg(F.min("key").alias("key")).join(
+    # One key of each set in a family, and the block of the family that the set is dealt to.
+    chosen = marks.where(F.col("set").isNotNull()).groupBy("set").agg(F.min("key").alias("wanted"), F.max("n").alias("n")).join(
         families.withColumnRenamed("id", "set"), "set")
-    chosen = stored(chosen, f"{folder}/chosen")
+    full = F.greatest(F.count(F.lit(1)) / BLOCK_SETS, F.sum("n") * 8 / BLOCK_BYTES)
+    sizes = chosen.groupBy("component").agg(F.ceil(full).cast("int").alias("blocks"))
+    dealt = stored(chosen.join(sizes, "component").select(
+        "wanted", "set", "component", "blocks", F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int").alias("own")), f"{folder}/dealt")
 
+    # Their shingles are made again from the texts, which cost less to move than those of all sets.
     def again():
         def compute(texts):
             sets = [shingles(t, words) for t in texts]
             return list(map(set_number, sets)), [s.tobytes() for s in sets]
         return compute
 
-    wanted = chosen.select(F.col("key").alias("wanted")).distinct().hint("merge")
-    texts = named.join(wanted, F.col("key").eqNullSafe(F.col("wanted")), "left_semi")
-    hashed = append_columns(texts, [("id", T.LongType()), ("hashes", T.BinaryType())], again, ["text"], carry=[])
-    sets = stored(hashed.groupBy("id").agg(F.min("hashes").alias("hashes")).join(families, "id"), f"{folder}/sets")
-
-    full = F.greatest(F.count(F.lit(1)) / BLOCK_SETS, F.sum(F.octet_length("hashes")) / BLOCK_BYTES)
-    sizes = sets.groupBy("component").agg(F.ceil(full).cast("int").alias("blocks"))
-    dealt = sets.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    texts = named.join(dealt.hint("merge"), F.col("key").eqNullSafe(F.col("wanted")))
+    hashed = append_columns(texts, [("id", T.LongType()), ("hashes", T.BinaryType())], again, ["text"],
+                            carry=["set", "component", "blocks", "own"]).where(F.col("id") == F.col("set"))
     # Each set meets every block of its family, on the left side if its own block comes first.
-    pairs = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+    pairs = hashed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "component", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "id", "hashes", (F.col("own") > F.col("other")).cast("int").alias("right"))
     share_package(docs.sparkSession)
     links = stored(pairs.groupBy("component", "a", "b").applyInArrow(_family_links(pct), "src long, dst long"), f"{folder}/links")
