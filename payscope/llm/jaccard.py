@@ -4,17 +4,20 @@ Three steps find every link without comparing all pairs:
 
 * The shingles of a set are dealt into so many parts by their hash that two
   similar sets have too few differences to touch all parts. So they share a
-  whole part, and sets that share one form a family.
-* A family is searched by signature trees. A node holds the combined bitmap
-  and the size range of its sets. Two trees are descended together, and a pair
-  of nodes is left as soon as its sets cannot overlap enough.
-* The sets of leaves that remain are compared, first by bitmap, then exactly,
-  unless earlier links connect them already.
+  whole part, and only sets that share one are candidates.
+* The candidates of a part form a signature tree. A node holds the combined
+  bitmap and the size range of its sets. The tree is descended in pairs of
+  nodes, and a pair is left as soon as its sets cannot overlap enough. Sets
+  connected by pairs that remain form a family.
+* The sets of a family are searched once more in the same way, now with their
+  shingles, so that each remaining pair is compared exactly, unless earlier
+  links connect it already.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from itertools import repeat
 
 import numpy as np
@@ -29,7 +32,6 @@ from payscope.operators.graph import connected_components
 from payscope.session import share_package
 
 CLASS_STEP = 1.5
-BLOCK_SETS = 2000
 BLOCK_BYTES = 16_000_000
 LEAF_SETS = 32
 FANOUT = 4
@@ -79,24 +81,28 @@ def part_keys(hashes: np.ndarray, pct: int) -> list[int]:
     return np.concatenate(out).tolist()
 
 
+def bitmap(hashes: np.ndarray) -> np.ndarray:
+    """One bit per hash in 64-bit words; the width is a power of two, three to six bits per hash."""
+    words = 1 << max(0, (3 * len(hashes) - 1).bit_length() - 6)
+    at = hashes % np.uint64(64 * words)
+    out = np.zeros(words, np.uint64)
+    np.bitwise_or.at(out, (at // np.uint64(64)).astype(np.int64), np.uint64(1) << at % np.uint64(64))
+    return out
+
+
 class SignatureTree:
-    """Sets of sorted hashes under nodes with combined bitmaps, size ranges and the most hashes a set loses to shared bits."""
-
-    def __init__(self, sets: list[np.ndarray], bits: int):
-        self.sets = sets
-        n = len(sets)
-        sizes = np.array([len(s) for s in sets])
-        rows = np.repeat(np.arange(n), sizes)
-        at = (np.concatenate(sets) % np.uint64(bits)).astype(np.int64)
-        maps = np.zeros((n, bits // 64), np.uint64)
-        np.bitwise_or.at(maps, (rows, at // 64), np.uint64(1) << (at % 64).astype(np.uint64))
-        lost = sizes - np.bitwise_count(maps).sum(1)
-        self.levels = [(maps, sizes, sizes, lost)]  # from single sets up to the root
+    """Sets under nodes with combined bitmaps, size ranges and the most hashes a set loses to shared bits."""
+
+    def __init__(self, maps: list[np.ndarray], sizes: list[int], words: int):
+        # A wider bitmap folds into one of ``words`` words.
+        whole = np.stack([m if len(m) == words else np.bitwise_or.reduce(m.reshape(-1, words)) for m in maps])
+        count = np.array(sizes)
+        self.levels = [(whole, count, count, count - np.bitwise_count(whole).sum(1, dtype=np.int64))]  # from single sets up to the root
         width = LEAF_SETS
         while len(self.levels[-1][0]) > 1:
-            maps, low, high, lost = self.levels[-1]
-            starts = np.arange(0, len(maps), width)
-            self.levels.append((np.bitwise_or.reduceat(maps, starts), np.minimum.reduceat(low, starts),
+            whole, low, high, lost = self.levels[-1]
+            starts = np.arange(0, len(whole), width)
+            self.levels.append((np.bitwise_or.reduceat(whole, starts), np.minimum.reduceat(low, starts),
                                 np.maximum.reduceat(high, starts), np.maximum.reduceat(lost, starts)))
             width = FANOUT
 
@@ -109,22 +115,18 @@ def _similar(overlap: np.ndarray, a: np.ndarray, b: np.ndarray, pct: int) -> np.
     return overlap * (100 + pct) >= pct * (a + b)
 
 
-def similar_sets(left: SignatureTree, right: SignatureTree, pct: int, same: bool) -> list[tuple[int, int]]:
+def similar_sets(left: SignatureTree, right: SignatureTree, pct: int, overlap: Callable[[int, int], int] | None = None) -> list[tuple[int, int]]:
     """Links (position left, position right) that connect all sets with at least ``pct`` percent of their union in common.
 
-    Pairs that earlier links connect already are passed over. ``same`` says
-    that both trees are one, so each pair is met once.
+    ``overlap`` counts what two sets have in common; without it all pairs count
+    whose bitmaps allow that much. Pairs that earlier links connect already are
+    passed over. ``left`` and ``right`` may be the same tree.
     """
-    offset = 0 if same else len(left.sets)
-    root = np.arange(offset + len(right.sets))
+    same = left is right
+    offset = 0 if same else len(left.levels[0][0])
+    root = np.arange(offset + len(right.levels[0][0]))
     links: list[tuple[int, int]] = []
 
-    def join(i: int, j: int) -> None:
-        a, b = root[i], root[j + offset]
-        if a != b:
-            links.append((i, j))
-            root[root == max(a, b)] = min(a, b)
-
     def possible(la: int, a: np.ndarray, lb: int, b: np.ndarray) -> np.ndarray:
         """Whether any sets below the nodes a (rows) and b (columns) can be similar."""
         ma, low_a, high_a, lost_a = (x[a] for x in left.levels[la])
@@ -149,31 +151,46 @@ def similar_sets(left: SignatureTree, right: SignatureTree, pct: int, same: bool
         ok &= root[rows][:, None] != root[columns + offset][None, :]
         for i, j in zip(*np.nonzero(ok)):
             x, y = int(rows[i]), int(columns[j])
-            if root[x] != root[y + offset]:
-                p, q = left.sets[x], right.sets[y]
-                at = np.minimum(np.searchsorted(q, p), len(q) - 1)
-                if _similar(int((q[at] == p).sum()), len(p), len(q), pct):
-                    join(x, y)
+            one, other = root[x], root[y + offset]
+            if one != other and (overlap is None or _similar(overlap(x, y), left.levels[0][1][x], right.levels[0][1][y], pct)):
+                links.append((x, y))
+                root[root == max(one, other)] = min(one, other)
     return links
 
 
-def _family_links(pct: int):
-    """Links between the sets of one block of a family, or between those of two blocks."""
+def _block_links(pct: int, exact: bool):
+    """Links between the sets of one block, or between those of two blocks; ``data`` holds shingles if ``exact``, else bitmaps."""
     def run(table: pa.Table) -> pa.Table:
         blocks: tuple[dict, dict] = ({}, {})  # by number, as repeated rows bring a set several times
-        for i, hashes, right in zip(*(table[c].to_pylist() for c in ("id", "hashes", "right"))):
-            blocks[right][i] = np.frombuffer(hashes, np.uint64)
-        # Sets in the order of their smallest hashes, which similar sets mostly share.
-        sides = [sorted(((s, i) for i, s in b.items()), key=lambda s: (s[0][:3].tolist(), s[1])) for b in blocks if b]
-        bits = 1 << max(8, (4 * max(len(s) for b in sides for s, _ in b)).bit_length())
-        trees = [SignatureTree([s for s, _ in b], bits) for b in sides]
-        found = similar_sets(trees[0], trees[-1], pct, len(trees) == 1)
-        return pa.table({"src": pa.array([sides[0][i][1] for i, _ in found], pa.int64()),
-                         "dst": pa.array([sides[-1][j][1] for _, j in found], pa.int64())})
+        for i, n, data, right in zip(*(table[c].to_pylist() for c in ("set", "n", "data", "right"))):
+            blocks[right][i] = n, np.frombuffer(data, np.uint64)
+        # In the order of their first numbers, which similar sets mostly share.
+        sides = [sorted(b.items(), key=lambda s: (s[1][1][:3].tolist(), s[0])) for b in blocks if b]
+        maps = [[bitmap(d) if exact else d for _, (_, d) in side] for side in sides]
+        words = min(len(m) for side in maps for m in side)
+        trees = [SignatureTree(m, [n for _, (n, _) in side], words) for m, side in zip(maps, sides)]
+
+        def overlap(x: int, y: int) -> int:
+            p, q = sides[0][x][1][1], sides[-1][y][1][1]
+            return int((q[np.minimum(np.searchsorted(q, p), len(q) - 1)] == p).sum())
+
+        found = similar_sets(trees[0], trees[-1], pct, overlap if exact else None)
+        return pa.table({"src": pa.array([sides[0][i][0] for i, _ in found], pa.int64()),
+                         "dst": pa.array([sides[-1][j][0] for _, j in found], pa.int64())})
 
     return run
 
 
+def _search(members: DataFrame, pct: int, exact: bool) -> DataFrame:
+    """Links within each ``family`` of ``members``, whose sets are dealt over ``blocks`` blocks, by pairs of blocks."""
+    share_package(members.sparkSession)
+    own = members.withColumn("own", F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int"))
+    # Each set meets every block of its family, on the left side if its own block comes first.
+    pairs = own.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "family", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "set", "n", "data", (F.col("own") > F.col("other")).cast("int").alias("right"))
+    return pairs.groupBy("family", "a", "b").applyInArrow(_block_links(pct, exact), "src long, dst long")
+
+
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 3, pct: int = 90) -> DataFrame:
     """One row per row of ``docs``: ``key``, its number of distinct shingles ``n_shingles`` and its ``component``.
 
@@ -190,28 +207,35 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     def make():
         def compute(texts):
             sets = [shingles(t, words) for t in texts]
-            return [len(s) for s in sets], list(map(set_number, sets)), [part_keys(s, pct) if len(s) else [] for s in sets]
+            return [len(s) for s in sets], list(map(set_number, sets)), [bitmap(s).tobytes() for s in sets], [part_keys(s, pct) if len(s) else [] for s in sets]
         return compute
 
     named = docs.select(F.col(quoted(key)).alias("key"), F.col(quoted(text)).alias("text"))
-    marks = stored(append_columns(named, [("n", T.LongType()), ("set", T.LongType()), ("parts", T.ArrayType(T.LongType()))],
+    marks = stored(append_columns(named, [("n", T.LongType()), ("set", T.LongType()), ("bits", T.BinaryType()), ("parts", T.ArrayType(T.LongType()))],
                                   make, ["text"], carry=["key"]), f"{folder}/marks")
 
-    # Parts that different sets share, and from each the link of every set to the smallest.
+    # Parts that different sets share. Of parts with the same sets, one is enough.
     parts = marks.where(F.col("set").isNotNull()).select("set", F.explode("parts").alias("part"))
     shared = stored(parts.groupBy("part").agg(F.min("set").alias("low"), F.max("set").alias("high")).where(F.col("low") != F.col("high"))
-                    .select("part", "low"), f"{folder}/shared")
-    near = stored(parts.join(shared.hint("merge"), "part").where(F.col("set") != F.col("low"))
-                  .select(F.col("low").alias("src"), F.col("set").alias("dst")).distinct(), f"{folder}/near")
+                    .select("part"), f"{folder}/shared")
+    members = stored(parts.join(shared.hint("merge"), "part").distinct(), f"{folder}/members")
+    alike = members.groupBy("part").agg(F.count(F.lit(1)).alias("sets"), F.bit_xor(F.xxhash64("set")).alias("x"), F.bit_xor(F.xxhash64(F.lit(1), "set")).alias("y"))
+    groups = alike.groupBy("sets", "x", "y").agg(F.min("part").alias("part")).select("part")
+    members = stored(members.join(groups, "part"), f"{folder}/groups")
+    maps = stored(marks.join(members.select("set").distinct(), "set", "left_semi").groupBy("set").agg(
+        F.max("n").alias("n"), F.max("bits").alias("data")), f"{folder}/maps")
+    members = members.select("set", F.col("part").alias("family"))
+    sizes = members.join(maps.select("set", F.octet_length("data").alias("bytes")), "set").groupBy("family").agg(
+        F.ceil(F.sum("bytes") / BLOCK_BYTES).cast("int").alias("blocks"))
+    candidates = members.join(sizes, "family").join(maps, "set")
+    near = stored(_search(candidates, pct, exact=False).distinct(), f"{folder}/near")
     families = stored(connected_components(near), f"{folder}/families")
 
-    # One key of each set in a family, and the block of the family that the set is dealt to.
+    # One key of each set in a family, to find a text with its shingles.
     chosen = marks.where(F.col("set").isNotNull()).groupBy("set").agg(F.min("key").alias("wanted"), F.max("n").alias("n")).join(
-        families.withColumnRenamed("id", "set"), "set")
-    full = F.greatest(F.count(F.lit(1)) / BLOCK_SETS, F.sum("n") * 8 / BLOCK_BYTES)
-    sizes = chosen.groupBy("component").agg(F.ceil(full).cast("int").alias("blocks"))
-    dealt = stored(chosen.join(sizes, "component").select(
-        "wanted", "set", "component", "blocks", F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int").alias("own")), f"{folder}/dealt")
+        families.select(F.col("id").alias("set"), F.col("component").alias("family")), "set")
+    sizes = chosen.groupBy("family").agg(F.ceil(F.sum("n") * 8 / BLOCK_BYTES).cast("int").alias("blocks"))
+    dealt = stored(chosen.join(sizes, "family"), f"{folder}/dealt")
 
     # Their shingles are made again from the texts, which cost less to move than those of all sets.
     def again():
@@ -221,13 +245,9 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
         return compute
 
     texts = named.join(dealt.hint("merge"), F.col("key").eqNullSafe(F.col("wanted")))
-    hashed = append_columns(texts, [("id", T.LongType()), ("hashes", T.BinaryType())], again, ["text"],
-                            carry=["set", "component", "blocks", "own"]).where(F.col("id") == F.col("set"))
-    # Each set meets every block of its family, on the left side if its own block comes first.
-    pairs = hashed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "component", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "id", "hashes", (F.col("own") > F.col("other")).cast("int").alias("right"))
-    share_package(docs.sparkSession)
-    links = stored(pairs.groupBy("component", "a", "b").applyInArrow(_family_links(pct), "src long, dst long"), f"{folder}/links")
+    hashed = append_columns(texts, [("id", T.LongType()), ("data", T.BinaryType())], again, ["text"],
+                            carry=["set", "n", "family", "blocks"]).where(F.col("id") == F.col("set"))
+    links = stored(_search(hashed, pct, exact=True), f"{folder}/links")
 
     groups = connected_components(links).select(F.col("id").alias("set"), "component")
     firsts = marks.where(F.col("set").isNotNull()).groupBy("set").agg(F.min("key").alias("first"))

@@ -8,7 +8,7 @@ import re
 import numpy as np
 
 from payscope.llm import jaccard
-from payscope.llm.jaccard import SignatureTree, part_keys, similar_documents, similar_sets
+from payscope.llm.jaccard import SignatureTree, bitmap, part_keys, similar_documents, similar_sets
 
 
 def plain(text: str | None) -> set[str]:
@@ -55,10 +55,14 @@ def test_trees_connect_all_similar_sets():
         drop = rng.random(len(s)) < rng.choice([0.01, 0.05, 0.2])
         sets.append(np.unique(np.concatenate([s[~drop], rng.integers(2**63, size=rng.integers(6), dtype=np.uint64)])))
     want = roots(dict(enumerate(map(lambda s: set(s.tolist()), sets))), similar)
-    whole, left, right = (SignatureTree(part, 1024) for part in (sets, sets[:90], sets[90:]))
-    together = similar_sets(whole, whole, 90, True)
-    apart = similar_sets(left, left, 90, True) + [(a, b + 90) for a, b in similar_sets(left, right, 90, False)]
-    apart += [(a + 90, b + 90) for a, b in similar_sets(right, right, 90, True)]
+    whole, left, right = (SignatureTree([bitmap(s) for s in part], list(map(len, part)), 2) for part in (sets, sets[:90], sets[90:]))
+
+    def common(left: int, right: int):
+        return lambda a, b: len(np.intersect1d(sets[a + left], sets[b + right]))
+
+    together = similar_sets(whole, whole, 90, common(0, 0))
+    apart = similar_sets(left, left, 90, common(0, 0)) + [(a, b + 90) for a, b in similar_sets(left, right, 90, common(0, 90))]
+    apart += [(a + 90, b + 90) for a, b in similar_sets(right, right, 90, common(90, 90))]
     for links in (together, apart):
         root = {i: i for i in want}
         for a, b in links:
@@ -69,7 +73,7 @@ def test_trees_connect_all_similar_sets():
 
 
 def test_components_equal_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(jaccard, "BLOCK_SETS", 25)  # so the large family takes several blocks
+    monkeypatch.setattr(jaccard, "BLOCK_BYTES", 20_000)  # so the large family takes several blocks
     rng = random.Random(3)
     rows = []
     for length, copies in ((12, 30), (40, 30), (150, 120), (5000, 4)):
