@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payscope.functions.columns import is_promo, is_self
+from payscope.sources.tables import step_table
 
 NUMERIC_FEATURES = [
     "buy_count", "buy_amount_log", "buy_mean_log", "buy_max_log", "buy_self_share", "buy_promo_share",
@@ -73,7 +74,7 @@ def fraud_scores(tx: DataFrame, companies: DataFrame, seed: int = 7) -> DataFram
     small (a few hundred trees' worth of splits) and scoring is a distributed
     map over the feature rows.
     """
-    feats = company_features(tx, companies).cache()
+    feats = step_table(company_features(tx, companies))  # read in every round of training
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL_FEATURES]
     assembler = VectorAssembler(inputCols=NUMERIC_FEATURES + [f"{c}_idx" for c in CATEGORICAL_FEATURES],
                                 outputCol="features")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from payscope.functions.columns import epoch_seconds, is_promo, round_half_even, seconds_between, with_scalars
 from payscope.operators.audits import pair_counts
 from payscope.operators.ordered import GROUP_SIZE, group_quantiles, join_groups, sequence_within
+from payscope.sources.tables import step_table
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -59,7 +60,7 @@ def transaction_frequency_metrics(tx: DataFrame, burst_ratio: float = 0.1, fence
     first row's zero gap. All flags are 0 for buyers with fewer than
     ``min_count`` rows; a null amount never sets burst_amount.
     """
-    gaps = inter_arrival(tx)
+    gaps = step_table(inter_arrival(tx))  # read for the quartiles and again for the flags
     stats = buyer_quartiles(gaps)
     j = join_groups(gaps, stats, ["buyer_id"], "left", counted=tx)
     enough = F.col("buyer_rows") >= min_count

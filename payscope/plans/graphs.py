@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from payscope.operators import graph as G
 from payscope.plans.context import companies, payments, write_job_table
+from payscope.sources.tables import PAYMENTS, read_table, step_table
 
 
 def transaction_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Simple undirected edges between buyers and sellers of cleaned payments."""
-    return G.simple_edges(payments(spark, data_dir))
+    return G.simple_edges(read_table(spark, data_dir, PAYMENTS))  # repeated rows give no further edge
 
 
 def fraud_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +22,7 @@ def fraud_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Simple undirected edges of the fraud graph."""
-    return G.simple_edges(G.fraud_edges(payments(spark, data_dir), companies(spark, data_dir)))
+    return G.simple_edges(G.fraud_edges(read_table(spark, data_dir, PAYMENTS), companies(spark, data_dir)))
 
 
 def _components(edges: DataFrame) -> DataFrame:
@@ -54,6 +55,7 @@ def fraud_outside_largest_vertices(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def _largest_subgraph(edges: DataFrame) -> DataFrame:
+    edges = step_table(edges)  # read for the components and again for their edges
     members = G.select_component(_components(edges), 1)
     return G.subgraph(edges, members)
 

@@ -91,7 +91,7 @@ def streaming_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = jobs.read_stream(spark, table_path(spark, data_dir, EXPORT_LINES), EXPORT_LINES)
     for q in jobs.export_ingest(lines, f"{root}/valid", f"{root}/quarantine", f"{root}/checkpoint"):
         q.awaitTermination()
-    return spark.read.parquet(f"{root}/valid").select(*exports.VALID_COLUMNS)
+    return jobs.ingested_exports(spark, f"{root}/valid", f"{root}/quarantine")[0]
 
 
 def streaming_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:

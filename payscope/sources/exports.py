@@ -10,12 +10,14 @@ needs no Python worker.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payscope.sources.tables import PAYMENT_COLUMNS
 
-# Header an export file starts with: the nine payment columns in order.
+# Header of the standard export: the nine payment columns in order.
 EXPORT_HEADER = ",".join(PAYMENT_COLUMNS)
 
 # Stands for a comma outside quotes; a line holds no line break of its own.
@@ -61,13 +63,13 @@ def _is_quoted(field: Column) -> Column:
 def mark_records(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Keep record lines: not empty and not equal to their file's header.
 
-    ``headers`` holds (``file_name``, ``header``); without it the header is
-    line 1 or a line equal to the standard export header, which needs no look
-    at other lines and so also works on a stream.
+    ``headers`` holds (``file_name``, ``header``). Without it headers stay in,
+    as a stream may bring line 1 after its repeats; ``without_headers`` drops
+    them later.
     """
     rows = lines.where(F.col("line") != "")
     if headers is None:
-        return rows.where((F.col("line_number") != 1) & (F.col("line") != F.lit(EXPORT_HEADER)))
+        return rows
     return (rows.join(headers, "file_name", "left")
             .where(F.col("header").isNull() | (F.col("line") != F.col("header")))
             .drop("header"))
@@ -78,6 +80,12 @@ def file_headers(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_number") == 1).select("file_name", F.col("line").alias("header"))
 
 
+def without_headers(rows: DataFrame, *others: DataFrame) -> DataFrame:
+    """Parsed ``rows`` (with their ``line``) but for headers; line 1 of a file may be among them or in one of ``others``."""
+    headers = reduce(DataFrame.unionByName, [file_headers(r) for r in (rows, *others)])
+    return mark_records(rows, headers)
+
+
 def parse_export_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Every record line with typed payment columns and ``reason``, null when the record is valid.
 

@@ -189,19 +189,29 @@ def current_velocity_alerts(spark: SparkSession, store: str) -> DataFrame:
     return join_groups(found, newest, ["buyer_id", keyed_store.BATCH]).drop(keyed_store.BATCH)
 
 
+INGESTED_VALID = [*exports.VALID_COLUMNS, "line"]
+
+
 def export_ingest(lines: DataFrame, valid_path: str, quarantine_path: str, checkpoint: str,
                   available_now: bool = True) -> list[StreamingQuery]:
     """Parse arriving export lines; valid rows and quarantined lines go to two file sinks.
 
-    Line 1 of a file, or a line equal to the standard header, is the header,
-    so a line can be judged without waiting for the rest of its file.
+    A file's header is its line 1, which may arrive after other lines, so the
+    sinks hold headers and their repeats too; ``ingested_exports`` leaves them out.
     """
     parsed = exports.parse_export_lines(lines)
     out = []
-    for name, df, path in (("valid", exports.valid_rows(parsed), valid_path),
+    for name, df, path in (("valid", parsed.where(F.col("reason").isNull()).select(*INGESTED_VALID), valid_path),
                            ("quarantine", exports.quarantined_lines(parsed), quarantine_path)):
         writer = (df.writeStream.outputMode("append").format("parquet")
                   .option("checkpointLocation", f"{checkpoint}/{name}").option("path", path))
         writer = writer.trigger(availableNow=True) if available_now else writer
         out.append(writer.start())
     return out
+
+
+def ingested_exports(spark: SparkSession, valid_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
+    """The valid rows and the quarantine that the stream has stored so far, without headers."""
+    valid, bad = spark.read.parquet(valid_path), spark.read.parquet(quarantine_path)
+    return (exports.without_headers(valid, bad).select(*exports.VALID_COLUMNS),
+            exports.without_headers(bad, valid).select(*exports.QUARANTINE_COLUMNS))

@@ -40,6 +40,18 @@ def test_reports_see_a_replaced_file(spark, scratch_dir):
         assert first.count() == n and first.inputFiles() == again.inputFiles()
 
 
+def test_tables_are_read_by_uri(spark, sf0001):
+    folder = f"file://{os.path.abspath(sf0001)}"
+    for job in (analytics.frequent_buyers, ingest.streaming_daily_volume, reports.suspicious_pairs):
+        assert job(spark, folder).count() == job(spark, sf0001).count() > 0
+
+
+def test_earlier_current_payments_stay_readable(spark, sf0001):
+    first = ingest.current_transactions(spark, sf0001)
+    ingest.current_transactions(spark, sf0001)
+    assert first.count() > 0
+
+
 def test_day_filter_reaches_the_scan(spark, sf0001, capsys):
     analytics.day_drilldown(spark, sf0001).explain("formatted")
     pushed = [x for x in capsys.readouterr().out.splitlines() if "PushedFilters" in x]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from payscope.operators import cleaning, promotions, rules, stats
 from payscope.plans import ingest
 from payscope.sources import exports, keyed_store
-from payscope.sources.tables import EXPORT_LINES, PAYMENTS, read_table
+from payscope.sources.tables import EXPORT_LINES, PAYMENTS, SCHEMAS, read_table
 from payscope.streaming import jobs
 
 from compare import assert_same_rows
@@ -68,11 +68,15 @@ def test_flagged_alerts_and_export_ingest_equal_batch(spark, sf0001, scratch_dir
                      rules.flagged_user_transactions(batch_tx, companies).toPandas())
 
     lines_dir = os.path.join(scratch_dir, "lines")
-    read_table(spark, sf0001, EXPORT_LINES).repartition(3).write.parquet(lines_dir)
+    # Made-up files with headers of their own, one of which would be a valid record.
+    record = "p1,1,2,5,card,bank,2024-01-01 00:00:00,2024-01-01 00:00:00,"
+    own = [("x.csv", 1, "id,buyer"), ("x.csv", 2, record), ("x.csv", 3, "id,buyer"), ("y.csv", 1, record), ("y.csv", 2, record), ("y.csv", 3, f"{record}P")]
+    static = read_table(spark, sf0001, EXPORT_LINES).unionByName(spark.createDataFrame(own, SCHEMAS[EXPORT_LINES]))
+    static.repartition(3).write.parquet(lines_dir)
     lines = jobs.read_stream(spark, lines_dir, EXPORT_LINES, files_per_batch=1)
     for q in jobs.export_ingest(lines, f"{scratch_dir}/valid", f"{scratch_dir}/quar", f"{scratch_dir}/ing_ck"):
         q.awaitTermination()
-    static = read_table(spark, sf0001, EXPORT_LINES)
     parsed = exports.parse_export_lines(static, exports.file_headers(static))
-    assert_same_rows(spark.read.parquet(f"{scratch_dir}/valid"), exports.valid_rows(parsed).toPandas())
-    assert_same_rows(spark.read.parquet(f"{scratch_dir}/quar"), exports.quarantined_lines(parsed).toPandas())
+    valid, quarantined = jobs.ingested_exports(spark, f"{scratch_dir}/valid", f"{scratch_dir}/quar")
+    assert_same_rows(valid, exports.valid_rows(parsed).toPandas())
+    assert_same_rows(quarantined, exports.quarantined_lines(parsed).toPandas())
