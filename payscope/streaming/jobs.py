@@ -186,7 +186,8 @@ def current_velocity_alerts(spark: SparkSession, store: str) -> DataFrame:
     newest = (spark.read.schema(f"buyer_id long, {keyed_store.BATCH} long").parquet(f"{store}/touched")
               .groupBy("buyer_id").agg(F.max(keyed_store.BATCH).alias(keyed_store.BATCH)))
     found = spark.read.schema(f"{VELOCITY_ALERTS_SCHEMA}, {keyed_store.BATCH} long").parquet(f"{store}/alerts")
-    return join_groups(found, newest, ["buyer_id", keyed_store.BATCH]).drop(keyed_store.BATCH)
+    return join_groups(found, newest, ["buyer_id", keyed_store.BATCH]).select(
+        "dpt_id", "buyer_id", "transaction_created_datetime", "payments_last_hour", "usual_hourly_rate")
 
 
 INGESTED_VALID = [*exports.VALID_COLUMNS, "line"]
