@@ -11,10 +11,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from payscope.plans import alerts, analytics, cohorts, exchange, exposure, features, graphs, ingest, reports, rings
+from payscope.plans import activity, alerts, analytics, cohorts, exchange, exposure, features, graphs, ingest, reports, rings
 from payscope.session import build_session
 
-MODULES = [features, reports, analytics, cohorts, graphs, ingest, exposure, exchange, alerts, rings]
+MODULES = [features, reports, analytics, cohorts, graphs, ingest, exposure, exchange, alerts, rings, activity]
 
 
 def jobs() -> dict:
