@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from payscope.operators import cleaning, features, stats
 from payscope.operators import graph as G
 from payscope.plans import features as feature_jobs
+from payscope.plans import reports
 from payscope.sources.tables import register_views
 
 
@@ -119,3 +120,13 @@ def test_feature_tables_have_the_rows_of_their_jobs(spark, sf0001):
             "transaction_frequency_metrics": feature_jobs.transaction_frequency_metrics,
             "transaction_scaled": feature_jobs.scaled_transactions}
     assert built == {name: job(spark, sf0001).count() for name, job in jobs.items()}
+
+
+def test_fraud_views_hold_the_rows_of_their_jobs(spark, odd):
+    counts = {r["view_name"]: r["row_count"] for r in reports.publish_fraud_views(spark, odd).collect()}
+    jobs = {"transactions": feature_jobs.clean_transactions, "companies": feature_jobs.clean_companies,
+            "suspicious_pairs": reports.suspicious_pairs, "flagged_user_transactions": reports.flagged_user_transactions}
+    for name, job in jobs.items():
+        want = rows(job(spark, odd))
+        assert counts.pop(name) == len(want) > 0 and rows(spark.table(name)) == want
+    assert not counts
