@@ -150,6 +150,16 @@ def value_ranks(df: DataFrame, value: str, rank: str, slice_rows: int = SLICE_RO
         F.col(_VALUE).alias(value), (F.col(GROUP_SIZE) - F.col("_end") + 1).alias(rank))
 
 
+def merge_join(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join two tables that both grow with the data.
+
+    Spark judges by compressed or estimated sizes whether a table is small
+    enough to pass through the driver to every task. Exploded or densely packed
+    rows take many times that in memory, so both sides are always shuffled.
+    """
+    return rows.join(groups.hint("merge"), list(keys), how)
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner",
                 counted: DataFrame | None = None, task_rows: int = 5_000_000) -> DataFrame:
     """Join ``rows`` with a table of one row per group, spreading the rows of large groups over several tasks.
@@ -168,7 +178,7 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: st
              .withColumn("_part", F.pmod(F.xxhash64(*rows.columns), parts).cast("int")).drop("_parts"))
     copies = (groups.join(F.broadcast(large), keys, "left")
               .withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_parts"))
-    return dealt.join(copies, [*keys, "_part"], how).drop("_part")
+    return merge_join(dealt, copies, [*keys, "_part"], how).drop("_part")
 
 
 def recent_counts(df: DataFrame, group_cols: Sequence[str], time: str, span: int, recent: str = "recent",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from payscope.functions.columns import is_promo, with_scalars
 from payscope.operators.graph import connected_components, degrees, subgraph
-from payscope.operators.ordered import join_groups
+from payscope.operators.ordered import SEQ, join_groups, sequence_within
 from payscope.operators.rings import LARGE_GROUP
 from payscope.sources.tables import step_table
 
@@ -32,9 +32,11 @@ def promotion_rings(use: DataFrame, min_similarity: float = 0.5) -> DataFrame:
     holds all buyers connected by pairs; its id is the smallest of them.
     """
     use = step_table(use)
-    users = use.groupBy("dpt_promotion_id").agg(F.count(F.lit(1)).alias("_users"))
+    users = use.groupBy("dpt_promotion_id").agg(F.count(F.lit(1)).alias("_users")).withColumn("_all", F.lit(0))
+    # A promotion's place from rare to common stands for it, because a set is repeated for each of its keys.
+    users = sequence_within(users, ["_all"], ["_users", "dpt_promotion_id"]).select("dpt_promotion_id", "_users", SEQ)
     # Nobody shares a promotion with one user: it counts for the size of the set only.
-    token = F.when(F.col("_users") > 1, F.concat(F.lpad(F.col("_users").cast("string"), 19, "0"), "dpt_promotion_id"))
+    token = F.when(F.col("_users") > 1, F.col(SEQ).cast("int"))
     sets = (join_groups(use, users, ["dpt_promotion_id"]).groupBy("buyer_id")
             .agg(F.array_sort(F.collect_list(token)).alias("tokens"), F.count(F.lit(1)).alias("size")).where(F.size("tokens") > 1))
     sets = step_table(sets)

@@ -65,3 +65,11 @@ def test_join_groups_equals_a_join(spark):
     for how in ("inner", "left"):
         got = join_groups(df, groups, ["g"], how, task_rows=1000)
         assert_same_rows(got.select("g", "v", "t", "top"), df.join(groups, "g", how).select("g", "v", "t", "top").toPandas())
+
+
+def test_group_tables_do_not_pass_through_the_driver(spark):
+    rows = spark.range(1000).select((F.col("id") % 50).alias("k"), "id")
+    joined = join_groups(rows, rows.groupBy("k").agg(F.max("id").alias("top")), ["k"])
+    assert joined.where("top % 50 = k").count() == 1000
+    joined.collect()
+    assert "SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString()
