@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from payscope.functions.columns import epoch_seconds, is_promo, round_half_even, seconds_between, with_scalars
 from payscope.operators.audits import pair_counts
-from payscope.operators.ordered import GROUP_SIZE, group_quantiles, join_groups, sequence_within
+from payscope.operators.ordered import group_quantiles, join_groups, previous_within
 from payscope.sources.tables import step_table
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -24,20 +24,16 @@ HISTORY_ORDER = ["transaction_created_datetime", "dpt_id", "transaction_updated_
 def inter_arrival(tx: DataFrame) -> DataFrame:
     """Add ``time_diff``: seconds since the buyer's previous row, 0 for the first.
 
-    Also adds ``buyer_rows``, the size of the buyer's history. Rows without a
-    buyer are dropped. Skew-safe: a hot buyer is split over many tasks.
+    Copies of one payment version count once. Rows without a buyer are
+    dropped. Skew-safe: a hot buyer is split over many tasks.
     """
-    rows = tx.where(F.col("buyer_id").isNotNull()).select(*METRIC_COLUMNS[:6])
-    seq = sequence_within(rows, ["buyer_id"], HISTORY_ORDER,
-                          carry=["transaction_created_datetime"], carry_prefix="_prev_")
-    gap = seconds_between("_prev_transaction_created_datetime", "transaction_created_datetime")
-    return (seq.withColumn("time_diff", F.coalesce(gap, F.lit(0.0)))
-            .withColumnRenamed(GROUP_SIZE, "buyer_rows")
-            .drop("_prev_transaction_created_datetime", "_seq"))
+    rows = previous_within(tx.select(*METRIC_COLUMNS[:6]), ["buyer_id"], HISTORY_ORDER, "_previous")
+    gap = seconds_between("_previous", "transaction_created_datetime")
+    return rows.withColumn("time_diff", F.coalesce(gap, F.lit(0.0))).drop("_previous")
 
 
 def buyer_quartiles(gaps: DataFrame) -> DataFrame:
-    """Per buyer: quartiles of ``time_diff`` (all rows) and of non-null amounts.
+    """Per buyer: its rows (``buyer_rows``), quartiles of ``time_diff`` (all rows) and of non-null amounts.
 
     Both measures go through one ranked pass keyed by (buyer, measure).
     """
@@ -45,7 +41,7 @@ def buyer_quartiles(gaps: DataFrame) -> DataFrame:
             .unionByName(gaps.select("buyer_id", F.lit("amount").alias("_m"),
                                      F.col("transaction_amount").alias("_v"))))
     q = group_quantiles(long, ["buyer_id", "_m"], "_v", QUARTILES)
-    pivot = []
+    pivot = [F.max(F.when(F.col("_m") == "gap", F.col("n"))).alias("buyer_rows")]
     for m in ("gap", "amount"):
         for k in QUARTILES:
             pivot.append(F.max(F.when(F.col("_m") == m, F.col(k))).alias(f"{m}_{k}"))
@@ -58,11 +54,12 @@ def transaction_frequency_metrics(tx: DataFrame, burst_ratio: float = 0.1, fence
 
     Statistics cover the buyer's whole history, later rows included, and the
     first row's zero gap. All flags are 0 for buyers with fewer than
-    ``min_count`` rows; a null amount never sets burst_amount.
+    ``min_count`` rows; a null amount never sets burst_amount. ``tx`` may hold
+    copies of a payment version, which count once.
     """
     gaps = step_table(inter_arrival(tx))  # read for the quartiles and again for the flags
     stats = buyer_quartiles(gaps)
-    j = join_groups(gaps, stats, ["buyer_id"], "left", counted=tx)
+    j = join_groups(gaps, stats, ["buyer_id"], "left")
     enough = F.col("buyer_rows") >= min_count
     td, amt = F.col("time_diff"), F.col("transaction_amount")
     gap_iqr = F.col("gap_q3") - F.col("gap_q1")

@@ -90,6 +90,24 @@ def sequence_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[st
         (F.col("_before") + F.col("_place")).alias(SEQ), GROUP_SIZE)
 
 
+def previous_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[str], previous: str,
+                    slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """Add ``previous``, the value of the first ``order`` column in the group's row before, and keep one of each set of copies.
+
+    Rows of a group with equal ``order`` columns are copies; they stand side by
+    side when the group is in order, so no shuffle of its own is needed to
+    drop them. Rows with a null group key are left out. Otherwise as ``sequence_within``.
+    """
+    group_cols = list(group_cols)
+    rows = _in_slices(df.dropna(subset=group_cols), order[0], slice_rows)
+    slices = rows.groupBy(*group_cols, _SLICE).agg(F.max(order[0]).alias("_last")).select(
+        *group_cols, _SLICE, F.lag("_last").over(Window.partitionBy(*group_cols).orderBy(_SLICE)).alias("_last"))
+    before = F.lag(F.struct(*order)).over(Window.partitionBy(*group_cols, _SLICE).orderBy(*order))
+    kept = rows.withColumn("_before", before).where(~F.col("_before").eqNullSafe(F.struct(*order)))
+    return merge_join(kept, slices, [*group_cols, _SLICE]).select(
+        *df.columns, F.when(F.col("_before").isNull(), F.col("_last")).otherwise(F.col(f"_before.{order[0]}")).alias(previous))
+
+
 def _counted_values(df: DataFrame, group_cols: Sequence[str], value: str,
                     slice_rows: int) -> tuple[DataFrame, DataFrame]:
     """Rows per group and distinct non-null value, and the positions of the slices they lie in."""

@@ -51,7 +51,7 @@ def company_type_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_frequency_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the per-payment gap and burst metrics table; returns the stored rows."""
-    metrics = features.transaction_frequency_metrics(payments(spark, data_dir))
+    metrics = features.transaction_frequency_metrics(read_table(spark, data_dir, PAYMENTS))  # drops repeated rows itself
     return write_job_table(spark, data_dir, "transaction_frequency_metrics", metrics, [PAYMENTS])
 
 

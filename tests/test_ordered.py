@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from payscope.operators.ordered import (GROUP_SIZE, SEQ, _counted_values, _in_slices, group_quantiles, join_groups,
-                                        sequence_within, value_ranks)
+                                        previous_within, sequence_within, value_ranks)
 
 from compare import assert_same_rows
 
@@ -73,3 +73,10 @@ def test_group_tables_do_not_pass_through_the_driver(spark):
     assert joined.where("top % 50 = k").count() == 1000
     joined.collect()
     assert "SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_previous_values_ignore_copies(spark):
+    df = _skewed(spark).where("g IS NOT NULL").select("g", (F.col("t") % 3000).alias("t"), F.col("v").cast("string").alias("v")).distinct()
+    window = Window.partitionBy("g").orderBy("t", "v")
+    got = previous_within(df.unionByName(df.where("t % 3 = 0")), ["g"], ["t", "v"], "before", slice_rows=500)
+    assert_same_rows(got, df.withColumn("before", F.lag("t").over(window)))
