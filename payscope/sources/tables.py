@@ -136,7 +136,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     Returning the re-read table cuts the lineage, so later steps start from the
     stored rows instead of recomputing them.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -151,7 +151,7 @@ def step_table(df: DataFrame) -> DataFrame:
     every round.
     """
     folder = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/step-{uuid.uuid4().hex}"
-    df.write.parquet(folder)
+    df.write.option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
