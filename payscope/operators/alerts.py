@@ -35,7 +35,7 @@ def rule_based_alerts(tx: DataFrame, misuse: DataFrame, quantile: float = 0.99,
     # Inside a struct null equals null. Only promotion uses can be misuse, so few rows reach the join.
     group = F.struct("buyer_id", "seller_id", "dpt_promotion_id").alias("_group")
     shown = rows.where((F.col("high_value_off_hours") + F.col("rapid_repeat") > 0) | is_promo()).select("*", group)
-    marked = join_groups(shown, misuse.select(group, F.lit(1).alias("_misuse")), ["_group"], "left")
+    marked = join_groups(shown, misuse.select(group, F.lit(1).alias("_misuse")), ["_group"], "left", counted=tx.select(group))
     patterns = ["high_value_off_hours", "rapid_repeat", "promo_misuse"]
     out = marked.withColumn("promo_misuse", F.coalesce("_misuse", F.lit(0)))
     out = out.withColumn("pattern_count", sum((F.col(p) for p in patterns), F.lit(0)))

@@ -214,9 +214,11 @@ def recent_counts(df: DataFrame, group_cols: Sequence[str], time: str, span: int
     own = F.floor(at / F.lit(span)).cast("long")
     events = F.array(F.struct(F.lit(0).alias("over"), own.alias("slice"), at.alias("at")),
                      F.struct(F.lit(1).alias("over"), (own + 1).alias("slice"), (at + span).alias("at")))
+    # The end of a span needs none of its row's other values.
+    others = [c for c in df.columns if c not in group_cols]
     rows = df.withColumn("_event", F.explode(events)).select(
-        *df.columns, F.struct(*group_cols).alias(_KEY), F.col("_event.slice").alias(_SLICE),
-        F.col("_event.over").alias("_over"), F.col("_event.at").alias("_at"))
+        *[F.when(F.col("_event.over") == 0, F.col(c)).alias(c) for c in others], F.struct(*group_cols).alias(_KEY),
+        F.col("_event.slice").alias(_SLICE), F.col("_event.over").alias("_over"), F.col("_event.at").alias("_at"))
     in_slice = Window.partitionBy(_KEY, _SLICE)
     so_far = in_slice.orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumns({"_ended": F.sum("_over").over(so_far), "_begun": F.sum(1 - F.col("_over")).over(so_far),
@@ -232,4 +234,4 @@ def recent_counts(df: DataFrame, group_cols: Sequence[str], time: str, span: int
         rows = rows.join(slices, [_KEY, _SLICE])
         out |= {earlier: F.col("_before") + F.col("_ended")} if earlier else {}
         out |= {first: F.col("_first")} if first else {}
-    return rows.select(*df.columns, *[c.alias(name) for name, c in out.items()])
+    return rows.select(*[F.col(c if c in others else f"{_KEY}.{c}") for c in df.columns], *[c.alias(name) for name, c in out.items()])

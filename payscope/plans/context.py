@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payscope import __version__
-from payscope.functions.columns import NO_PROMOTION
+from payscope.functions.columns import NO_PROMOTION, is_promo
 from payscope.operators.cleaning import clean_companies, clean_transactions, fill_defaults
 from payscope.session import output_dir
 from payscope.sources import published
@@ -74,6 +74,11 @@ def payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_transactions(read_table(spark, data_dir, PAYMENTS))
 
 
+def promotion_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Those cleaned payments of ``data_dir`` that used a promotion; only these are shuffled to drop repeated rows."""
+    return clean_transactions(read_table(spark, data_dir, PAYMENTS).where(is_promo()))
+
+
 def current_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of every payment of ``data_dir``."""
     rows = fill_defaults(read_table(spark, data_dir, PAYMENTS), {"dpt_promotion_id": NO_PROMOTION})

@@ -10,11 +10,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from payscope.functions.columns import is_promo
 from payscope.operators import refresh
 from payscope.operators.alerts import HOUR, velocity_alerts
 from payscope.operators.ordered import recent_counts
 from payscope.plans import ingest
-from payscope.plans.context import job_table_path, stored_job_table
+from payscope.plans.context import job_table_path, payments, promotion_payments, stored_job_table
 from payscope.sources import published
 from payscope.sources.keyed_store import latest_per_key
 from payscope.sources.tables import COMPANIES, EXPORT_LINES, PAYMENT_COLUMNS, PAYMENTS, SCHEMAS
@@ -118,3 +119,7 @@ def test_refresh_survives_a_stop_before_publishing(spark, scratch_dir, monkeypat
     assert stored_job_table(spark, folder, "refreshed_payments").count() == 3
     assert stored_job_table(spark, folder, "export_quarantine").count() == 1
     assert sorted(map(tuple, first.collect())) == want  # the earlier result stays readable
+
+
+def test_promotion_payments_are_the_cleaned_ones_with_a_promotion(spark, odd):
+    assert_same_rows(promotion_payments(spark, odd), payments(spark, odd).where(is_promo()).toPandas())

@@ -79,4 +79,4 @@ def test_previous_values_ignore_copies(spark):
     df = _skewed(spark).where("g IS NOT NULL").select("g", (F.col("t") % 3000).alias("t"), F.col("v").cast("string").alias("v")).distinct()
     window = Window.partitionBy("g").orderBy("t", "v")
     got = previous_within(df.unionByName(df.where("t % 3 = 0")), ["g"], ["t", "v"], "before", slice_rows=500)
-    assert_same_rows(got, df.withColumn("before", F.lag("t").over(window)))
+    assert_same_rows(got, df.withColumn("before", F.lag("t").over(window)).toPandas())
