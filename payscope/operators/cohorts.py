@@ -100,27 +100,25 @@ def fraud_dashboard_cube(tx: DataFrame, companies: DataFrame) -> DataFrame:
                     "transaction_count", "total_amount", "promo_transactions"))
 
 
-def buyer_risk_summary(tx: DataFrame, companies: DataFrame, metrics: DataFrame,
-                       exploitation: DataFrame) -> DataFrame:
+def buyer_risk_summary(metrics: DataFrame, companies: DataFrame, exploitation: DataFrame) -> DataFrame:
     """One risk row per buyer: volume, self-payments, suspicious rows, promotion exploitation,
-    flagged counterparties and its own fraud flag. Every input is reduced to one
-    row per buyer (or buyer-seller pair) before it is joined."""
-    rows = tx.where(F.col("buyer_id").isNotNull())
-    base = rows.groupBy("buyer_id").agg(
-        F.count(F.lit(1)).alias("transaction_count"),
-        F.count_if(F.col("seller_id") == F.col("buyer_id")).alias("self_transaction_count"))
-    suspicious = metrics.groupBy("buyer_id").agg(F.count_if(is_suspicious()).alias("suspicious_row_count"))
-    flagged = companies.where(is_flagged()).select(F.col("company_id").alias("seller_id")).distinct()
-    counterparties = (rows.where(F.col("seller_id") != F.col("buyer_id"))
-                      .select("buyer_id", "seller_id").distinct()
-                      .join(flagged, "seller_id", "left_semi")
-                      .groupBy("buyer_id").agg(F.count(F.lit(1)).alias("flagged_seller_count")))
+    flagged counterparties and its own fraud flag.
+
+    ``metrics`` has one row per payment with a buyer. It is reduced to one row
+    per buyer and seller first, from which all counts follow. A buyer missing
+    in ``exploitation`` exploits no promotion."""
+    pairs = metrics.groupBy("buyer_id", "seller_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(is_suspicious()).alias("_suspicious"))
+    flagged = companies.where(is_flagged()).select(F.col("company_id").alias("seller_id"), F.lit(1).alias("_flagged")).distinct()
+    itself = F.coalesce(F.col("seller_id") == F.col("buyer_id"), F.lit(False))
+    base = pairs.join(flagged, "seller_id", "left").groupBy("buyer_id").agg(
+        F.sum("_n").alias("transaction_count"), F.sum(F.when(itself, F.col("_n")).otherwise(0)).alias("self_transaction_count"),
+        F.sum("_suspicious").alias("suspicious_row_count"), F.count_if(F.col("_flagged").isNotNull() & ~itself).alias("flagged_seller_count"))
     own = company_flags(companies).select(F.col("company_id").alias("buyer_id"), "user_fraud_flag")
     expl = exploitation.select(F.col("company_id").alias("buyer_id"), "is_promotion_exploitation")
-    out = (base.join(suspicious, "buyer_id", "left").join(expl, "buyer_id", "left")
-           .join(counterparties, "buyer_id", "left").join(own, "buyer_id", "left"))
+    out = base.join(expl, "buyer_id", "left").join(own, "buyer_id", "left")
     return out.select("buyer_id", "transaction_count", "self_transaction_count",
-                      F.coalesce("suspicious_row_count", F.lit(0)).cast("bigint").alias("suspicious_row_count"),
+                      "suspicious_row_count",
                       F.coalesce("is_promotion_exploitation", F.lit(0)).cast("int").alias("is_promotion_exploitation"),
-                      F.coalesce("flagged_seller_count", F.lit(0)).cast("bigint").alias("flagged_seller_count"),
+                      "flagged_seller_count",
                       "user_fraud_flag")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from payscope.operators import cohorts, features
-from payscope.plans.context import companies, payments
+from payscope.plans.context import companies, payments, promotion_payments
 from payscope.plans.features import stored_frequency_metrics
 
 
@@ -26,10 +26,8 @@ def fraud_dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def buyer_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One risk row per buyer; the frequency metrics are written once and read back."""
-    tx = payments(spark, data_dir)
-    metrics = stored_frequency_metrics(spark, data_dir)
-    return cohorts.buyer_risk_summary(tx, companies(spark, data_dir), metrics,
-                                      features.promotion_exploitation(tx))
+    return cohorts.buyer_risk_summary(stored_frequency_metrics(spark, data_dir), companies(spark, data_dir),
+                                      features.promotion_exploitation(promotion_payments(spark, data_dir)))
 
 
 def fraud_company_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
