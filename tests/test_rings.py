@@ -7,6 +7,7 @@ from itertools import permutations
 
 from pyspark.sql import functions as F
 
+from payscope.operators.ordered import merge_join
 from payscope.operators.rings import circular_payments, communities, community_profiles
 
 
@@ -58,3 +59,9 @@ def test_planted_communities_are_found(spark):
     total = community_profiles(table, members).agg(F.sum("modularity_part"), F.sum("member_count")).first()
     assert abs(total[0] - reached) < 1e-9 and total[1] == len(group)
     assert communities(table.limit(0)).count() == 0
+
+
+def test_merge_join_shuffles_small_tables_too(spark):
+    ids = spark.range(100)
+    joined = merge_join(ids, ids.withColumn("n", ids["id"] + 1), ["id"])
+    assert joined.count() == 100 and "BroadcastHashJoin" not in joined._jdf.queryExecution().executedPlan().toString()
