@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from payscope.functions.columns import MICROS_PER_SECOND, is_promo, seconds_between, with_scalars
 from payscope.operators.ordered import SEQ, global_quantiles, join_groups, recent_counts, sequence_within
+from payscope.sources.tables import step_table
 
 HOUR = 3600 * MICROS_PER_SECOND
 VALIDATED = "SUDAH_VALIDASI"
@@ -77,5 +78,6 @@ def company_review_queue(alerts: DataFrame, companies: DataFrame) -> DataFrame:
                    .agg(F.count(F.lit(1)).alias("alert_count"), F.sum("transaction_amount").alias("alert_amount")))
     queue = (per_company.join(checks.where((F.col("_open") == 1) & (F.col("_test") != 1)), "company_id")
              .select("company_id", "alert_count", "alert_amount", "is_flagged", F.lit(0).alias("_all"), (-F.col("alert_count")).alias("_order")))
-    return sequence_within(queue, ["_all"], ["_order", "company_id"]).select(
+    # Numbering reads its input several times; one row per company is stored, so that the alerts are found once.
+    return sequence_within(step_table(queue), ["_all"], ["_order", "company_id"]).select(
         F.col(SEQ).cast("long").alias("queue_position"), "company_id", "alert_count", "alert_amount", "is_flagged")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from payscope.functions.columns import is_promo
 from payscope.operators import refresh
-from payscope.operators.alerts import HOUR, velocity_alerts
+from payscope.operators.alerts import HOUR, company_review_queue, velocity_alerts
 from payscope.operators.ordered import recent_counts
 from payscope.plans import ingest
 from payscope.plans.context import job_table_path, payments, promotion_payments, stored_job_table
@@ -123,3 +123,18 @@ def test_refresh_survives_a_stop_before_publishing(spark, scratch_dir, monkeypat
 
 def test_promotion_payments_are_the_cleaned_ones_with_a_promotion(spark, odd):
     assert_same_rows(promotion_payments(spark, odd), payments(spark, odd).where(is_promo()).toPandas())
+
+
+def test_the_review_queue_finds_alerts_once(spark):
+    found = spark.sparkContext.accumulator(0)
+
+    def counted(buyer):
+        found.add(1)
+        return buyer
+
+    alerts = spark.range(12).select((F.col("id") % 3).alias("b"), F.lit(9).cast("long").alias("seller_id"), F.lit(2.0).alias("transaction_amount"))
+    alerts = alerts.select(F.udf(counted, "long").asNondeterministic()("b").alias("buyer_id"), "seller_id", "transaction_amount")
+    companies = spark.createDataFrame([(i, 0, 0, None, None, 1, 1, 0, None, None) for i in (0, 2, 9)], SCHEMAS[COMPANIES])
+    queue = company_review_queue(alerts, companies).orderBy("queue_position").collect()
+    assert [tuple(r) for r in queue] == [(1, 9, 12, 24.0, 0), (2, 0, 4, 8.0, 0), (3, 2, 4, 8.0, 0)]
+    assert found.value == 12
