@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payscope.functions.columns import epoch_seconds, is_promo, round_half_even, seconds_between, with_scalars
 from payscope.operators.audits import pair_counts
-from payscope.operators.ordered import group_quantiles, join_groups, previous_within
+from payscope.operators.ordered import SLICE_ROWS, group_quantiles, join_groups, large_groups, previous_within, with_group_quantiles
 from payscope.sources.tables import step_table
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -48,18 +48,34 @@ def buyer_quartiles(gaps: DataFrame) -> DataFrame:
     return q.groupBy("buyer_id").agg(*pivot)
 
 
+def _gaps_and_quartiles(tx: DataFrame) -> DataFrame:
+    """``inter_arrival`` with the columns of ``buyer_quartiles``, for buyers whose payments fit into one task.
+
+    All steps work on the payments of one buyer, so these are shuffled once.
+    """
+    order, row = Window.partitionBy("buyer_id").orderBy(*HISTORY_ORDER), F.struct(*HISTORY_ORDER)
+    rows = tx.select(*METRIC_COLUMNS[:6]).withColumn("_before", F.lag(row).over(order)).where(~F.col("_before").eqNullSafe(row))
+    gap = seconds_between("_before.transaction_created_datetime", "transaction_created_datetime")
+    gaps = rows.withColumn("time_diff", F.coalesce(gap, F.lit(0.0))).drop("_before")
+    return with_group_quantiles(gaps, ["buyer_id"], {"time_diff": "gap", "transaction_amount": "amount"}, QUARTILES).withColumnRenamed("gap_n", "buyer_rows")
+
+
 def transaction_frequency_metrics(tx: DataFrame, burst_ratio: float = 0.1, fence: float = 1.5,
-                                  min_count: int = 5) -> DataFrame:
+                                  min_count: int = 5, task_rows: int = SLICE_ROWS) -> DataFrame:
     """Per payment: time_diff and the burst_activity, unusual_gap and burst_amount flags.
 
     Statistics cover the buyer's whole history, later rows included, and the
     first row's zero gap. All flags are 0 for buyers with fewer than
     ``min_count`` rows; a null amount never sets burst_amount. ``tx`` may hold
-    copies of a payment version, which count once.
+    copies of a payment version, which count once. Only buyers with more than
+    ``task_rows`` payments are spread over several tasks, which shuffles their payments several times.
     """
-    gaps = step_table(inter_arrival(tx))  # read for the quartiles and again for the flags
-    stats = buyer_quartiles(gaps)
-    j = join_groups(gaps, stats, ["buyer_id"], "left")
+    tx = tx.where(F.col("buyer_id").isNotNull())
+    hot_ids = [r["buyer_id"] for r in large_groups(tx, ["buyer_id"], task_rows).collect()]  # at most a fixed number
+    j = _gaps_and_quartiles(tx.where(~F.col("buyer_id").isin(hot_ids)) if hot_ids else tx)
+    if hot_ids:
+        gaps = step_table(inter_arrival(tx.where(F.col("buyer_id").isin(hot_ids))))  # read for the quartiles and again for the flags
+        j = j.unionByName(join_groups(gaps, buyer_quartiles(gaps), ["buyer_id"], "left"), allowMissingColumns=True)
     enough = F.col("buyer_rows") >= min_count
     td, amt = F.col("time_diff"), F.col("transaction_amount")
     gap_iqr = F.col("gap_q3") - F.col("gap_q1")

@@ -117,6 +117,33 @@ def _counted_values(df: DataFrame, group_cols: Sequence[str], value: str,
     return counts, _slice_positions(sliced.groupBy(_KEY, _SLICE).agg(F.count(F.lit(1)).alias("_rows")))
 
 
+def large_groups(df: DataFrame, group_cols: Sequence[str], task_rows: int) -> DataFrame:
+    """Groups with more than ``task_rows`` rows and their ``_rows``, the largest first; at most ``MAX_LARGE_GROUPS``."""
+    return (df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_rows"))
+            .where(F.col("_rows") > task_rows).orderBy(F.col("_rows").desc(), *group_cols).limit(MAX_LARGE_GROUPS))
+
+
+def with_group_quantiles(df: DataFrame, group_cols: Sequence[str], values: dict[str, str], probs: dict[str, float]) -> DataFrame:
+    """Add the quantiles ``group_quantiles`` finds to every row, for groups that fit into one task.
+
+    ``values`` maps columns to the prefix of their new columns ``{prefix}_n`` and
+    ``{prefix}_{name}``. Everything happens in windows over the same groups, so
+    rows that are already dealt by group are not shuffled again.
+    """
+    group = Window.partitionBy(*group_cols)
+    out = df.withColumns({f"_place_{p}": F.row_number().over(group.orderBy(F.col(v).asc_nulls_last())) for v, p in values.items()})
+    out = out.withColumns({f"{p}_n": F.count(v).over(group) for v, p in values.items()})
+    found, quantiles = {}, {}
+    for v, p in values.items():
+        for name, prob in probs.items():
+            place = (F.col(f"{p}_n") - 1).cast("double") * F.lit(float(prob))
+            for i, side in ((1, "lo"), (2, "hi")):
+                found[f"_{side}_{p}_{name}"] = F.max(F.when(F.col(f"_place_{p}") == F.floor(place) + i, F.col(v))).over(group)
+            lo, hi, part = F.col(f"_lo_{p}_{name}"), F.col(f"_hi_{p}_{name}"), place - F.floor(place)
+            quantiles[f"{p}_{name}"] = F.when(part == 0, lo).otherwise(lo + (hi - lo) * part)
+    return out.withColumns(found).withColumns(quantiles).select(*df.columns, *[f"{p}_n" for p in values.values()], *quantiles)
+
+
 def _with_last_position(counts: DataFrame, slices: DataFrame) -> DataFrame:
     """Add ``_end``, the position of each value's last row within its group."""
     up_to = Window.partitionBy(_KEY, _SLICE).orderBy(_VALUE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -188,9 +215,8 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: st
     a cheaper table with the same keys to count the groups in.
     """
     keys = list(keys)
-    large = ((rows if counted is None else counted).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-             .where(F.col("_rows") > task_rows).orderBy(F.col("_rows").desc(), *keys).limit(MAX_LARGE_GROUPS)
-             .select(*keys, F.ceil(F.col("_rows") / task_rows).cast("int").alias("_parts")))
+    large = large_groups(rows if counted is None else counted, keys, task_rows).select(
+        *keys, F.ceil(F.col("_rows") / task_rows).cast("int").alias("_parts"))
     parts = F.coalesce("_parts", F.lit(1))
     dealt = (rows.join(F.broadcast(large), keys, "left")
              .withColumn("_part", F.pmod(F.xxhash64(*rows.columns), parts).cast("int")).drop("_parts"))
