@@ -44,3 +44,11 @@ def test_without_offenders_or_edges(spark):
     nobody = spark.createDataFrame([], "company_id long")
     assert [r["risk_score"] for r in risk_spread(edges, nobody).collect()] == [0, 0]
     assert risk_spread(edges.limit(0), nobody).count() == 0
+
+
+def test_scores_settle_in_few_rounds(spark):
+    # Each round shuffles all links.
+    rng = random.Random(5)
+    edges = {tuple(sorted(rng.sample(range(300), 2))) for _ in range(1500)}
+    flagged = spark.createDataFrame([(x,) for x in range(0, 300, 60)], "company_id long")
+    assert risk_spread(spark.createDataFrame(sorted(edges), "src long, dst long"), flagged, max_rounds=4).count() == 300
