@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ METRIC_COLUMNS = ["dpt_id", "transaction_updated_datetime", "buyer_id", "seller_
                   "burst_activity", "unusual_gap", "burst_amount"]
 
 
+# Payments that a task orders at a time: a few ten MB, which fit into its memory.
+ORDERED_ROWS = 100_000
+
 # Total order of a party's payments.
 HISTORY_ORDER = ["transaction_created_datetime", "dpt_id", "transaction_updated_datetime"]
 
@@ -48,11 +53,14 @@ def buyer_quartiles(gaps: DataFrame) -> DataFrame:
     return q.groupBy("buyer_id").agg(*pivot)
 
 
-def _gaps_and_quartiles(tx: DataFrame) -> DataFrame:
+def _gaps_and_quartiles(tx: DataFrame, partitions: int) -> DataFrame:
     """``inter_arrival`` with the columns of ``buyer_quartiles``, for buyers whose payments fit into one task.
 
     All steps work on the payments of one buyer, so these are shuffled once.
+    They are ordered three times, and full memory would write them to disk each
+    time, so the caller names enough ``partitions`` to keep a task's share small.
     """
+    tx = tx.repartition(partitions, "buyer_id")
     order, row = Window.partitionBy("buyer_id").orderBy(*HISTORY_ORDER), F.struct(*HISTORY_ORDER)
     rows = tx.select(*METRIC_COLUMNS[:6]).withColumn("_before", F.lag(row).over(order)).where(~F.col("_before").eqNullSafe(row))
     gap = seconds_between("_before.transaction_created_datetime", "transaction_created_datetime")
@@ -61,7 +69,7 @@ def _gaps_and_quartiles(tx: DataFrame) -> DataFrame:
 
 
 def transaction_frequency_metrics(tx: DataFrame, burst_ratio: float = 0.1, fence: float = 1.5,
-                                  min_count: int = 5, task_rows: int = SLICE_ROWS) -> DataFrame:
+                                  min_count: int = 5, task_rows: int = SLICE_ROWS, ordered_rows: int = ORDERED_ROWS) -> DataFrame:
     """Per payment: time_diff and the burst_activity, unusual_gap and burst_amount flags.
 
     Statistics cover the buyer's whole history, later rows included, and the
@@ -69,10 +77,12 @@ def transaction_frequency_metrics(tx: DataFrame, burst_ratio: float = 0.1, fence
     ``min_count`` rows; a null amount never sets burst_amount. ``tx`` may hold
     copies of a payment version, which count once. Only buyers with more than
     ``task_rows`` payments are spread over several tasks, which shuffles their payments several times.
+    A task orders about ``ordered_rows`` payments, or those of one buyer with more.
     """
     tx = tx.where(F.col("buyer_id").isNotNull())
     hot_ids = [r["buyer_id"] for r in large_groups(tx, ["buyer_id"], task_rows).collect()]  # at most a fixed number
-    j = _gaps_and_quartiles(tx.where(~F.col("buyer_id").isin(hot_ids)) if hot_ids else tx)
+    partitions = max(tx.sparkSession.sparkContext.defaultParallelism, math.ceil(tx.count() / ordered_rows))
+    j = _gaps_and_quartiles(tx.where(~F.col("buyer_id").isin(hot_ids)) if hot_ids else tx, partitions)
     if hot_ids:
         gaps = step_table(inter_arrival(tx.where(F.col("buyer_id").isin(hot_ids))))  # read for the quartiles and again for the flags
         j = j.unionByName(join_groups(gaps, buyer_quartiles(gaps), ["buyer_id"], "left"), allowMissingColumns=True)

@@ -31,3 +31,9 @@ def test_metrics_are_the_same_when_large_buyers_are_spread(spark):
 def test_payments_are_shuffled_once(spark):
     plan = transaction_frequency_metrics(_payments(spark))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
+
+
+def test_tasks_order_few_payments_at_a_time(spark):
+    found = transaction_frequency_metrics(_payments(spark).where("buyer_id > 0"), ordered_rows=50)
+    rows = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(rows) == 1500 and max(rows) < 300
