@@ -37,8 +37,8 @@ def map_batches(df: DataFrame, run: Callable, schema: T.StructType | str) -> Dat
     return df.mapInArrow(run, schema)
 
 
-def slices(batch: pa.RecordBatch, texts: Sequence[int]) -> Iterator[pa.RecordBatch]:
-    """Parts of at most ``ROWS_AT_ONCE`` rows whose ``texts`` columns hold about ``BYTES_AT_ONCE`` bytes, or one longer row."""
+def slices(batch: pa.RecordBatch, texts: Sequence[int], rows: int = ROWS_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """Parts of at most ``rows`` rows whose ``texts`` columns hold about ``BYTES_AT_ONCE`` bytes, or one longer row."""
     sizes = np.zeros(batch.num_rows, np.int64)
     for i in texts:
         if pa.types.is_string(batch.column(i).type) or pa.types.is_large_string(batch.column(i).type):
@@ -46,7 +46,7 @@ def slices(batch: pa.RecordBatch, texts: Sequence[int]) -> Iterator[pa.RecordBat
     ends, start = np.cumsum(sizes), 0
     while start < batch.num_rows:
         before = ends[start - 1] if start else 0
-        stop = max(start + 1, min(start + ROWS_AT_ONCE, int(np.searchsorted(ends, before + BYTES_AT_ONCE, "right"))))
+        stop = max(start + 1, min(start + rows, int(np.searchsorted(ends, before + BYTES_AT_ONCE, "right"))))
         yield batch.slice(start, stop - start)
         start = stop
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from payscope.llm.columns import ROWS_AT_ONCE, map_batches, quoted
+from payscope.llm.columns import map_batches, quoted, slices
 from payscope.llm.encoder import encoder, read_tokenizer
 from payscope.llm.storage import open_folder, stored
 from payscope.llm.wavelet import WaveletShard, write_wavelet
@@ -51,9 +51,8 @@ def write_token_shards(docs: DataFrame, folder: str, tokenizer_path: str, end_id
                                                "tie": pa.array([first_tie], pa.int64()), "n_tokens": pa.array([size], pa.int64())})
 
         for batch in batches:
-            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(at, ROWS_AT_ONCE)
-                for k, ids, tie in zip(part.column(0).to_pylist(), enc.ids(part.column(1).to_pylist()), part.column(2).to_pylist()):
+            for part in slices(batch, [1], rows=batch.num_rows):  # many texts at once share more words
+                for k, ids, tie in zip(part.column(0).to_pylist(), enc.ids(part.column(1)), part.column(2).to_pylist()):
                     if size >= shard_tokens:
                         yield flush()
                         held, keys, starts, size = [], [], [], 0

@@ -41,7 +41,8 @@ def write_wavelet(out: BinaryIO, ids: np.ndarray, starts: Sequence[int], docs: S
         planes.append({"zeros": n - int(ones.sum()), "sizes": [len(p) for p in parts],
                        "ones": [0, *np.cumsum(ones)[:-1].tolist()]})
         blocks += parts
-        seq = np.concatenate([seq[~bits], seq[bits]])
+        # Taking by position is several times faster than by a mask.
+        seq = seq.take(np.concatenate([np.flatnonzero(~bits), np.flatnonzero(bits)]))
     table = pack.compress(np.asarray(starts, np.int64).tobytes())
     names = pack.compress(json.dumps(list(docs)).encode())
     head = json.dumps({"n": n, "planes": planes, "starts": len(table), "docs": len(names)}).encode()
@@ -137,7 +138,7 @@ class WaveletShard:
         for k in reversed(range(len(self.planes))):
             bits = np.concatenate([self._read_block(k, b) for b in range(len(self.planes[k]["sizes"]))]).view(bool)
             zeros, out = self.planes[k]["zeros"], np.empty(self.n, kind)
-            out[~bits] = seq[:zeros]
-            out[bits] = seq[zeros:] | kind(1 << (len(self.planes) - 1 - k))
+            out[np.flatnonzero(~bits)] = seq[:zeros]
+            out[np.flatnonzero(bits)] = seq[zeros:] | kind(1 << (len(self.planes) - 1 - k))
             seq = out
         return seq.astype(np.uint32)

@@ -7,6 +7,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from payscope.llm.encoder import Encoder, read_tokenizer
@@ -38,6 +39,27 @@ def test_ids_equal_the_library(name):
         assert [x.tolist() for x in enc.ids(texts)] == want
 
 
+def test_ids_of_mixed_signs_equal_the_library(bpe):
+    rng = np.random.default_rng(5)
+    signs = ["we're", " ", "  ", "\n", "'", "s", "<|endoftext|>", "word", "9", "!!", "\t", " a", "é", "\u3000", "\xa0", "“", "\x1c", "日本", ", "]
+    for n in range(200):
+        texts = ["".join(rng.choice(signs if n % 2 else signs[:6] + signs[7:], rng.integers(0, 25))) for _ in range(10)]
+        want = [e.ids for e in bpe.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        assert [x.tolist() for x in bpe.ids(pa.array(["left out", *texts]).slice(1))] == want
+    # White space at the end of one part must not run into white space at the start of another.
+    texts = [f"{x},{a}{y}{b}{z}" for x in "kq" for a in ("\n", "\n\n", "\t") for y in (" v", " w") for b in (" \n", " \n\n", "  \t") for z in "xy"]
+    want = [e.ids for e in bpe.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [x.tolist() for x in Encoder(read_tokenizer(tokenizer("byte_bpe_50k.json"))).ids(texts)] == want
+
+
+def test_a_word_is_encoded_once_whatever_sign_follows():
+    enc = Encoder(read_tokenizer(tokenizer("byte_bpe_50k.json")))
+    enc.ids([f" word{sign}" for sign in ["", ".", ",", "!", "\n", "'s", " word"]])
+    assert [p for p in enc.known if "word" in p] == [" word"]
+    enc.ids(["é" * 1000])
+    assert max(map(len, enc.known)) < 1000  # long parts seldom recur, so they are not remembered
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_chunked_counts_equal_whole_counts(name):
     enc = Encoder(read_tokenizer(tokenizer(name)))
